@@ -271,7 +271,7 @@ def is_blank_text(c: Column) -> Column:
 
 
 RECORD_COLUMNS = [
-    "field_id", "raw_id", "url", "county", "city", "area", "floor", "build_period", "build_year", "layout",
+    "field_id", "feed_id", "raw_id", "url", "county", "city", "area", "floor", "build_period", "build_year", "layout",
     "rooms", "price", "transaction_type", "property_type", "platform", "seen_on", "processed", "image_urls",
 ]
 
@@ -295,6 +295,7 @@ def records_from_fields(fields: DataFrame, feeds: DataFrame, run_date=None) -> t
     imob_year = F.col("_en.build_year")
     out = df.select(
         "field_id",
+        "feed_id",
         "url",
         "county",
         "city",

@@ -92,7 +92,7 @@ def new_landing_rows(candidates: DataFrame, landed: DataFrame) -> DataFrame:
     return candidates.join(landed.select("raw_id"), "raw_id", "left_anti")
 
 
-def land_into_store(store: Store, batches: DataFrame, feeds: DataFrame) -> dict:
+def land_into_store(store: Store, batches: DataFrame, feeds: DataFrame, meta: dict | None = None, counts: bool = True) -> dict:
     """Validate, key and append only unseen fingerprints to the store's landing table.
 
     Rejected rows go to ``landing_rejects`` with their reason. Returns the counts of valid,
@@ -102,7 +102,9 @@ def land_into_store(store: Store, batches: DataFrame, feeds: DataFrame) -> dict:
     good, bad = keyed_valid_rows(batches, feeds)
     chosen = choose_landing_rows(good)
     new_rows = new_landing_rows(chosen, store.table("raw_listings")) if store.has("raw_listings") else chosen
-    store.commit(appends={"raw_listings": new_rows, "landing_rejects": bad})
+    store.commit(appends={"raw_listings": new_rows, "landing_rejects": bad}, meta=meta)
+    if not counts:
+        return {}
     inserted = store.last_segment("raw_listings").count()
     counts = landing_reason(with_feed_rank(batches, feeds)).agg(
         F.countDistinct(F.when(F.col("valid"), F.col("record_id"))).alias("valid"),

@@ -19,9 +19,12 @@ from imoflow.operators import fields as fx
 from imoflow.operators import history as hx
 from imoflow.operators import landing as lx
 from imoflow.operators import normalize as nx
+from imoflow.operators import reports as rpt
+from imoflow.operators import audit
 from imoflow.operators.common import broadcast_if_small
 from imoflow.session import new_run_folder
 from imoflow.sources.schemas import ACTIVE, CHANGED, HISTORY_COLUMNS, INACTIVE
+from imoflow.sources import html
 from imoflow.sources.store import Store
 from imoflow.sources.tables import read_table
 
@@ -555,3 +558,254 @@ def stale_watchlist(spark: SparkSession, folder: str, day=DEFAULT_STALE_DAY) ->
     out = watched.join(seen, "url", "left")
     recent = F.col("last_observed_on") >= F.lit(d - dt.timedelta(days=STALE_AFTER_DAYS))
     return out.filter(F.col("last_observed_on").isNull() | ~recent).select("raw_id", "url", "last_observed_on")
+
+
+# -- reports -----------------------------------------------------------------------------------
+
+
+def _valid_keyed_records(spark, folder) -> DataFrame:
+    """Valid records (location and price rules), exact repeats once, keyed by fingerprint."""
+    valid = lx.validation_reason(_records(spark, folder)).filter("valid")
+    return valid.withColumn("raw_id", fingerprint_key())
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched 10th, 50th and 90th price percentiles per canonical county and transaction type."""
+    rows = _valid_keyed_records(spark, folder).filter(F.col("transaction_type").isNotNull())
+    rows = rows.withColumn("county", text.canonical_place("county"))
+    return rpt.approx_quantiles(rows, ["county", "transaction_type"], "price", [0.1, 0.5, 0.9], ["p10", "p50", "p90"])
+
+
+def approx_distinct_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: exact distinct records and sketched distinct fingerprints."""
+    return rpt.distinct_per_day(_valid_keyed_records(spark, folder), "seen_on", "record_id", "raw_id")
+
+
+def cross_platform_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Flats advertised on more than one portal."""
+    return rpt.cross_platform(_valid_keyed_records(spark, folder))
+
+
+def image_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    """Image URLs attached to more than one landed listing."""
+    images, _ = nx.split_images(normalized_batch(spark, folder))
+    return rpt.shared_images(images)
+
+
+def observation_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per check day: results, late arrivals, largest delay and unknown urls."""
+    return rpt.lateness(_t(spark, folder, "observations"), _t(spark, folder, "listing_batches"))
+
+
+def listing_view_from(batch: DataFrame, history: DataFrame) -> DataFrame:
+    """Each listing with names, landed url/platform/rooms, last history state and ordered images."""
+    last = hx.latest_rows(history).select("raw_id", F.col("price").alias("current_price"), F.col("status"))
+    versions = history.groupBy("raw_id").agg(F.count("*").cast("int").alias("n_versions"))
+    images, _ = nx.split_images(batch)
+    ordered = images.groupBy("raw_id").agg(F.sort_array(F.collect_list(F.struct("position", "url"))).alias("_imgs"))
+    out = batch.join(last, "raw_id", "left").join(versions, "raw_id", "left").join(ordered, "raw_id", "left")
+    return out.select(
+        "raw_id",
+        F.col("county_name").alias("county"),
+        F.col("locality_name").alias("locality"),
+        F.col("property_class").alias("property_type"),
+        "transaction_type",
+        "build_period",
+        "layout",
+        F.coalesce("current_price", "price").alias("price"),
+        "url",
+        "platform",
+        "rooms",
+        "status",
+        F.coalesce("n_versions", F.lit(0)).alias("n_versions"),
+        F.coalesce(F.transform("_imgs", lambda s: s["url"]), F.array().cast("array<string>")).alias("images"),
+        "area",
+    )
+
+
+def listing_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings with dimension names, source row, current history state and images."""
+    return listing_view_from(normalized_batch(spark, folder), replay(spark, folder)).drop("area")
+
+
+def locality_price_per_sqm(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median current price per square metre by locality and transaction type."""
+    view = listing_view_from(normalized_batch(spark, folder), replay(spark, folder))
+    rows = view.filter((F.col("area") > 0) & F.col("transaction_type").isNotNull()).withColumn(
+        "per_sqm", F.col("price").cast("double") / F.col("area")
+    )
+    med = rpt.exact_median(rows, ["county", "locality", "transaction_type"], "per_sqm")
+    return med.select("county", "locality", "transaction_type", "n", F.col("median").alias("median_per_sqm"))
+
+
+def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts per feed and per step of a full run, with price changes and deactivations."""
+    batches, feeds = _t(spark, folder, "listing_batches"), _t(spark, folder, "feeds")
+    per_feed = batches.groupBy("feed_id").agg(F.count("*").alias("n"))
+    feed_rows = feeds.select("feed_id").join(per_feed, "feed_id", "left").select(
+        F.lit("batch").alias("stage"), F.concat(F.lit("feed_"), F.col("feed_id").cast("string")).alias("metric"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+    )
+    total = batches.agg(F.count("*").alias("n")).select(F.lit("batch").alias("stage"), F.lit("rows").alias("metric"), "n")
+    checked = lx.validation_reason(_records(spark, folder))
+    v = checked.agg(F.count(F.when(F.col("valid"), True)).alias("valid"), F.count(F.when(~F.col("valid"), True)).alias("invalid"))
+    landed = landed_rows(spark, folder).agg(F.count("*").alias("inserted"))
+    h = replay(spark, folder).agg(
+        F.count(F.when(F.col("status") == CHANGED, True)).alias("changed"),
+        F.count(F.when(F.col("status") == INACTIVE, True)).alias("deactivated"),
+    )
+    one = v.crossJoin(landed).crossJoin(h)
+    steps = one.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("validate").alias("stage"), F.lit("valid").alias("metric"), F.col("valid").cast("bigint").alias("n")),
+                F.struct(F.lit("validate").alias("stage"), F.lit("invalid").alias("metric"), F.col("invalid").cast("bigint").alias("n")),
+                F.struct(F.lit("land").alias("stage"), F.lit("inserted").alias("metric"), F.col("inserted").cast("bigint").alias("n")),
+                F.struct(F.lit("land").alias("stage"), F.lit("duplicate").alias("metric"), (F.col("valid") - F.col("inserted")).cast("bigint").alias("n")),
+                F.struct(F.lit("normalize").alias("stage"), F.lit("listings").alias("metric"), F.col("inserted").cast("bigint").alias("n")),
+                F.struct(F.lit("refresh").alias("stage"), F.lit("changed").alias("metric"), F.col("changed").cast("bigint").alias("n")),
+                F.struct(F.lit("refresh").alias("stage"), F.lit("deactivated").alias("metric"), F.col("deactivated").cast("bigint").alias("n")),
+            )
+        ).alias("m")
+    ).select("m.*")
+    return total.unionByName(feed_rows).unionByName(steps)
+
+
+# -- audits ------------------------------------------------------------------------------------
+
+
+def check_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Primary, unique and foreign key audit of a store normalized from all landed rows."""
+    store = normalize_store_from(spark, folder)
+    return audit.check_keys(audit.store_tables(store))
+
+
+def delete_cascade(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the removal requests to a normalized store; rows removed and left per table."""
+    store = normalize_store_from(spark, folder)
+    result = audit.apply_removals(store, _t(spark, folder, "removals"))
+    rows = [(t, removed, remaining) for t, (removed, remaining) in result.items()]
+    return spark.createDataFrame(rows, "table_name string, removed bigint, remaining bigint")
+
+
+# -- stored pages ------------------------------------------------------------------------------
+
+PAGE_COLUMNS = ["snapshot_id", "feed_id", "kind", "url", "final_url", "fetch_error", "fetched_at"]
+
+
+def _pages(spark, folder) -> DataFrame:
+    """Stored pages tagged with their feed (the feed table is size-checked, then broadcast)."""
+    feeds = _t(spark, folder, "feeds").select(
+        "feed_id", "platform", "feed_rank", "origin", "transaction_type", "property_type"
+    )
+    return _t(spark, folder, "page_snapshots").join(broadcast_if_small(feeds), "feed_id", "left")
+
+
+def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored page with its feed's platform, rank and fixed types."""
+    return _pages(spark, folder).select(
+        *PAGE_COLUMNS, F.length("html").alias("html_chars"), "platform", "feed_rank", "transaction_type", "property_type"
+    )
+
+
+def _page_fields(spark, folder, kind) -> DataFrame:
+    pages = _pages(spark, folder).filter((F.col("kind") == kind) & F.col("html").isNotNull())
+    pages = pages.withColumn("fetched_on", F.to_date("fetched_at"))
+    keep = ["feed_id", "kind", "url", "final_url", "fetch_error", "fetched_on", "platform", "origin", "transaction_type", "property_type"]
+    return html.extract_page_fields(pages, keep)
+
+
+def discover_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct absolute listing URLs linked from each feed's index pages."""
+    f = _page_fields(spark, folder, "index")
+    return f.select("feed_id", F.explode("links").alias("href"), "origin").select(
+        "feed_id", F.concat("origin", "href").alias("url")
+    ).distinct()
+
+
+def select_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Every selector-matched text of every detail page, one row per (page, field, position)."""
+    f = _page_fields(spark, folder, "detail")
+    lists = ["crumbs", "attribute_lines", "area_texts", "detail_cells", "amenities", "image_srcs"]
+    scalars = ["rooms_line", "city_text", "county_text", "address", "description", "price_text"]
+    entries = [F.struct(F.lit(n).alias("field"), F.coalesce(F.col(n), F.array().cast("array<string>")).alias("values")) for n in lists]
+    entries += [F.struct(F.lit(n).alias("field"), F.when(F.col(n).isNotNull(), F.array(F.col(n))).otherwise(F.array().cast("array<string>")).alias("values")) for n in scalars]
+    long = f.select("snapshot_id", "platform", F.explode(F.array(*entries)).alias("e"))
+    return long.select("snapshot_id", "platform", "e.field", F.posexplode("e.values").alias("position", "value")).select(
+        "snapshot_id", "platform", "field", F.col("position").cast("int").alias("position"), "value"
+    )
+
+
+def _detail_fields_as_listing_fields(spark, folder) -> DataFrame:
+    """Detail-page fields shaped like extracted listing fields, keyed by snapshot_id."""
+    f = _page_fields(spark, folder, "detail")
+    return f.select(
+        F.col("snapshot_id").alias("field_id"), "feed_id", "platform", "url", F.col("fetched_on").alias("scraped_on"),
+        "crumbs", "attribute_lines", "rooms_line", "city_text", "county_text", "address", "area_texts", "detail_cells",
+        "amenities", "description", "price_text", "image_srcs",
+        F.col("platform").alias("feed_platform"), F.col("transaction_type").alias("feed_transaction_type"),
+        F.col("property_type").alias("feed_property_type"), "parse_error",
+    )
+
+
+def page_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(listing records, quarantined pages) extracted from every stored detail page."""
+    fields = _detail_fields_as_listing_fields(spark, folder)
+    good, bad = fx.records_from_fields(fields.filter(F.col("parse_error").isNull()), None)
+    broken = fields.filter(F.col("parse_error").isNotNull()).select("field_id", "platform", "url", F.col("parse_error").alias("reason"))
+    return good, bad.unionByName(broken)
+
+
+def extract_olx(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing records from stored OLX detail pages."""
+    return page_records(spark, folder)[0].filter(F.col("platform") == fx.OLX)
+
+
+def extract_imobiliare(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing records from stored imobiliare.ro detail pages."""
+    return page_records(spark, folder)[0].filter(F.col("platform") == fx.IMOBILIARE)
+
+
+def extract_storia(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing records from stored Storia detail pages."""
+    return page_records(spark, folder)[0].filter(F.col("platform") == fx.STORIA)
+
+
+def labelled_values(spark: SparkSession, folder: str) -> DataFrame:
+    """imobiliare.ro area, floor, year and rooms texts read through their labels."""
+    f = _page_fields(spark, folder, "detail").filter(F.col("platform") == fx.IMOBILIARE)
+
+    def cell(prefix):
+        return fx.value_after_colon(fx._labelled_cell(F.col("detail_cells"), prefix))
+
+    return f.select(
+        "snapshot_id", "url", F.get("area_texts", 0).alias("area_text"), cell("Etaj").alias("floor_text"),
+        cell("An constr").alias("year_text"), cell("Nr. cam").alias("rooms_text"),
+    )
+
+
+def page_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-check results read from revisit pages: NULL gone, 0 live without a readable price."""
+    pages = _pages(spark, folder).filter(F.col("kind") == "revisit").withColumn("fetched_on", F.to_date("fetched_at"))
+    keep = ["url", "final_url", "fetch_error", "fetched_on", "platform"]
+    f = html.extract_page_fields(pages, keep)
+    p = F.col("platform")
+    error = F.col("fetch_error").isNotNull() | F.col("parse_error").isNotNull()
+    no_html = F.col("gone_marker").isNull() & ~error
+    gone = (
+        (p.isNull() | ~p.isin(fx.OLX, fx.IMOBILIARE, fx.STORIA))
+        | ((p == fx.OLX) & F.col("gone_marker"))
+        | ((p == fx.STORIA) & F.col("gone_marker"))
+        | ((p == fx.IMOBILIARE) & ~F.col("final_url").eqNullSafe(F.col("url")))
+    )
+    value = text.parse_price("status_price_text")
+    price = F.when(error | no_html | gone, F.lit(None).cast("bigint")).when(value > 0, value).otherwise(F.lit(0).cast("bigint"))
+    reason = F.when(error | no_html, "error").when(gone, "gone").when(value > 0, "price").otherwise("unread")
+    return f.select(
+        "snapshot_id", "url", "platform", F.col("fetched_on").alias("observed_on"), price.alias("price"), reason.alias("reason")
+    )
+
+
+def classify_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each revisited page classified as gone, live with a price, or live with an unread price."""
+    return page_observations(spark, folder)

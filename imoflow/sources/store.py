@@ -128,6 +128,37 @@ class Store:
         entry = self.manifest()["tables"][name]
         return self.spark.read.schema(entry["schema"]).parquet(f"{self.root}/{entry['segments'][-1]}")
 
+    def stage(self, name: str, df: DataFrame, partition_by: str | None = None) -> tuple[str, str]:
+        """Write a frame to a fresh, not yet published segment folder; returns (segment, schema)."""
+        seg = f"{name}/seg-staged-{uuid.uuid4().hex[:16]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(f"{self.root}/{seg}")
+        data_fields = [f for f in df.schema.fields if f.name != partition_by]
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_fields)
+        return seg, ddl
+
+    def staged_partitions(self, seg: str, column: str) -> list[str]:
+        """Values of the partition folders a staged, partitioned segment holds."""
+        prefix = f"{column}="
+        return sorted(n[len(prefix):] for n in list_names(self.spark, f"{self.root}/{seg}") if n.startswith(prefix))
+
+    def publish(self, added: dict[str, tuple[list[str], str]], meta: dict | None = None) -> int:
+        """Publish a manifest that appends already written segments (no Spark job)."""
+        current = self.manifest()
+        version = current["version"] + 1
+        tables = {k: dict(v) for k, v in current["tables"].items()}
+        for name, (segs, ddl) in added.items():
+            old = tables.get(name, {"segments": []})["segments"]
+            tables[name] = {"segments": old + list(segs), "schema": ddl}
+        new_meta = dict(current.get("meta", {}))
+        new_meta.update(meta or {})
+        doc = {"version": version, "tables": tables, "meta": new_meta}
+        write_text(self.spark, f"{self.root}/{MANIFEST_DIR}/{version:012d}.json", json.dumps(doc))
+        self._cached = doc
+        return version
+
     # -- commits ---------------------------------------------------------------------------
     def commit(
         self,
@@ -135,6 +166,7 @@ class Store:
         replaces: dict | None = None,
         meta: dict | None = None,
         rewrites: dict | None = None,
+        staged: dict | None = None,
     ) -> int:
         """Write appended and replaced tables to fresh segments, then publish one manifest.
 
@@ -142,6 +174,7 @@ class Store:
         all of the commit's tables change or none does. ``rewrites`` maps a table to
         ``(old_segments, frame)``: those segments are swapped for one new segment holding the frame.
         ``meta`` is a dict, or a function of the new table entries returning one.
+        ``staged`` maps a table to ``(segments, schema)`` already written with ``stage``.
         """
         current = self.manifest()
         version = current["version"] + 1
@@ -162,6 +195,9 @@ class Store:
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
             kept = [s for s in tables.get(name, {"segments": []})["segments"] if s not in set(old)]
             tables[name] = {"segments": kept + [seg], "schema": ddl}
+        for name, (segs, ddl) in (staged or {}).items():
+            old = tables.get(name, {"segments": []})["segments"]
+            tables[name] = {"segments": old + list(segs), "schema": ddl}
         new_meta = dict(current.get("meta", {}))
         new_meta.update((meta(tables) if callable(meta) else meta) or {})
         doc = {"version": version, "tables": tables, "meta": new_meta}
