@@ -43,7 +43,10 @@ OLX_ROOMS_LABEL = "Camere"
 # Keywords that name a layout among imobiliare.ro amenities.
 LAYOUT_KEYWORDS = r"decomandat|semidecomandat|nedecomandat|circular"
 
-NULL_S = F.lit(None).cast("string")
+
+
+def _null_text() -> Column:
+    return F.lit(None).cast("string")
 
 
 def value_after_colon(line: Column) -> Column:
@@ -63,12 +66,12 @@ def clean_location(city: Column, county: Column) -> tuple[Column, Column]:
     c = clean_location_text(city)
     k = strip_county_prefix(clean_location_text(county))
     bad = c.isNull() | k.isNull() | (c == "") | (k == "")
-    return F.when(bad, NULL_S).otherwise(c), F.when(bad, NULL_S).otherwise(k)
+    return F.when(bad, _null_text()).otherwise(c), F.when(bad, _null_text()).otherwise(k)
 
 
 def classify_breadcrumbs(crumbs: Column) -> Column:
     """Struct (transaction_type, property_type, rooms) read from an OLX breadcrumb trail."""
-    init = F.struct(NULL_S.alias("transaction_type"), NULL_S.alias("property_type"), NULL_S.alias("rooms"))
+    init = F.struct(_null_text().alias("transaction_type"), _null_text().alias("property_type"), _null_text().alias("rooms"))
 
     def step(acc, x):
         c = F.lower(trim_unicode(x))
@@ -193,7 +196,7 @@ def first_valid_area(texts: Column) -> Column:
 
 def dispatch_details(cells: Column) -> Column:
     """Struct (floor, build_year, build_period, rooms) routed from Storia detail cells."""
-    init = F.struct(NULL_S.alias("floor"), NULL_S.alias("build_year"), NULL_S.alias("build_period"), NULL_S.alias("rooms"))
+    init = F.struct(_null_text().alias("floor"), _null_text().alias("build_year"), _null_text().alias("build_period"), _null_text().alias("rooms"))
 
     def step(acc, x):
         c = F.lower(x)
@@ -262,7 +265,7 @@ def quarantine_reason(df: DataFrame) -> Column:
         F.when((p == OLX) & olx_location, F.lit("location"))
         .when((p == OLX) & olx_area_unreadable(F.col("attribute_lines")), F.lit("area"))
         .when((p == IMOBILIARE) & breadcrumbs_fail(F.col("crumbs")), F.lit("breadcrumbs"))
-        .otherwise(NULL_S)
+        .otherwise(_null_text())
     )
 
 

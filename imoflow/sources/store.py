@@ -182,19 +182,24 @@ class Store:
         token = uuid.uuid4().hex[:12]
         for kind, frames in (("append", appends or {}), ("replace", replaces or {})):
             for name, df in frames.items():
+                if kind == "append" and name in tables and tables[name].get("columns"):
+                    df = df.select(*tables[name]["columns"])
                 seg = f"{name}/seg-{version:012d}-{token}"
                 df.write.mode("errorifexists").parquet(f"{self.root}/{seg}")
                 ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+                cols = df.columns
                 if kind == "append" and name in tables:
-                    tables[name] = {"segments": tables[name]["segments"] + [seg], "schema": ddl}
+                    tables[name] = {"segments": tables[name]["segments"] + [seg], "schema": ddl, "columns": cols}
                 else:
-                    tables[name] = {"segments": [seg], "schema": ddl}
+                    tables[name] = {"segments": [seg], "schema": ddl, "columns": cols}
         for name, (old, df) in (rewrites or {}).items():
+            if name in tables and tables[name].get("columns"):
+                df = df.select(*tables[name]["columns"])
             seg = f"{name}/seg-{version:012d}-{token}-rw"
             df.write.mode("errorifexists").parquet(f"{self.root}/{seg}")
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
             kept = [s for s in tables.get(name, {"segments": []})["segments"] if s not in set(old)]
-            tables[name] = {"segments": kept + [seg], "schema": ddl}
+            tables[name] = {"segments": kept + [seg], "schema": ddl, "columns": df.columns}
         for name, (segs, ddl) in (staged or {}).items():
             old = tables.get(name, {"segments": []})["segments"]
             tables[name] = {"segments": old + list(segs), "schema": ddl}
