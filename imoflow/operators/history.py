@@ -48,18 +48,18 @@ def replay_history(listings: DataFrame, daily: DataFrame) -> DataFrame:
     differs from the previous kept price opens a new version. Every window is partitioned by
     raw_id, whose rows are bounded by the number of observation days, so one exchange serves all.
     """
-    seeds = listings.select(
-        "raw_id", F.col("published_on").alias("day"), F.lit(0).alias("kind"), F.col("price").alias("p"),
-        F.col("published_on"),
+    # One pass over the listings: a left join to their url's daily results, emitting the seed row
+    # and (when on or after publication) the observation row; a listing observed on k days emits
+    # its seed k times, and the copies are dropped inside the same raw_id-partitioned stage.
+    j = listings.join(daily.select("url", F.col("observed_on").alias("_d"), F.col("price").alias("_p")), "url", "left")
+    seed = F.struct(F.col("published_on").alias("day"), F.lit(0).alias("kind"), F.col("price").alias("p"))
+    seen = F.when(
+        F.col("_d").isNotNull() & (F.col("_d") >= F.col("published_on")),
+        F.struct(F.col("_d").alias("day"), F.lit(1).alias("kind"), F.col("_p").alias("p")),
     )
-    obs = (
-        listings.filter(F.col("url").isNotNull())
-        .select("raw_id", "url", "published_on")
-        .join(daily.select("url", F.col("observed_on").alias("day"), F.col("price").alias("p")), "url")
-        .filter(F.col("day") >= F.col("published_on"))
-        .select("raw_id", "day", F.lit(1).alias("kind"), "p", "published_on")
-    )
-    rows = seeds.unionByName(obs)
+    rows = j.select("raw_id", F.explode(F.filter(F.array(seed, seen), lambda x: x.isNotNull())).alias("r")).select("raw_id", "r.*")
+    rows = rows.withColumn("_copy", F.row_number().over(Window.partitionBy("raw_id").orderBy("kind", "day")))
+    rows = rows.filter((F.col("kind") == 1) | (F.col("_copy") == 1)).drop("_copy")
     whole = Window.partitionBy("raw_id")
     ordered = Window.partitionBy("raw_id").orderBy("day", "kind")
     rows = rows.withColumn("cut_day", F.min(F.when((F.col("kind") == 1) & F.col("p").isNull(), F.col("day"))).over(whole))

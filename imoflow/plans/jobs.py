@@ -791,7 +791,7 @@ def page_observations(spark: SparkSession, folder: str) -> DataFrame:
     f = html.extract_page_fields(pages, keep)
     p = F.col("platform")
     error = F.col("fetch_error").isNotNull() | F.col("parse_error").isNotNull()
-    no_html = F.col("gone_marker").isNull() & ~error
+    no_html = F.col("gone_marker").isNull() & p.isin(fx.OLX, fx.IMOBILIARE, fx.STORIA) & ~error
     gone = (
         (p.isNull() | ~p.isin(fx.OLX, fx.IMOBILIARE, fx.STORIA))
         | ((p == fx.OLX) & F.col("gone_marker"))
