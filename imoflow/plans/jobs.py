@@ -620,12 +620,13 @@ def listing_view_from(batch: DataFrame, history: DataFrame) -> DataFrame:
         F.coalesce("n_versions", F.lit(0)).alias("n_versions"),
         F.coalesce(F.transform("_imgs", lambda s: s["url"]), F.array().cast("array<string>")).alias("images"),
         "area",
+        "published_on",
     )
 
 
 def listing_view(spark: SparkSession, folder: str) -> DataFrame:
     """Listings with dimension names, source row, current history state and images."""
-    return listing_view_from(normalized_batch(spark, folder), replay(spark, folder)).drop("area")
+    return listing_view_from(normalized_batch(spark, folder), replay(spark, folder)).drop("area", "published_on")
 
 
 def locality_price_per_sqm(spark: SparkSession, folder: str) -> DataFrame:
@@ -638,6 +639,17 @@ def locality_price_per_sqm(spark: SparkSession, folder: str) -> DataFrame:
     return med.select("county", "locality", "transaction_type", "n", F.col("median").alias("median_per_sqm"))
 
 
+def price_per_sqm_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median current price per square metre per county, publication month and transaction type."""
+    view = listing_view_from(normalized_batch(spark, folder), replay(spark, folder))
+    rows = view.filter((F.col("area") > 0) & F.col("transaction_type").isNotNull()).select(
+        "county", F.date_format("published_on", "yyyy-MM").alias("month"), "transaction_type",
+        (F.col("price").cast("double") / F.col("area")).alias("per_sqm"),
+    )
+    med = rpt.exact_median(rows, ["county", "month", "transaction_type"], "per_sqm")
+    return med.select("county", "month", "transaction_type", "n", F.col("median").alias("median_per_sqm"))
+
+
 def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts per feed and per step of a full run, with price changes and deactivations."""
     batches, feeds = _t(spark, folder, "listing_batches"), _t(spark, folder, "feeds")

@@ -41,4 +41,6 @@ def builder(master: str = "local[*]", app: str = "imoflow") -> SparkSession.Buil
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Page parsing hands whole HTML documents to Python in Arrow batches; keep a batch small.
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
     )
