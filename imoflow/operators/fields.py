@@ -150,7 +150,8 @@ def first_keyword_item(items: Column) -> Column:
     return F.get(F.filter(trimmed, lambda x: F.lower(x).rlike(LAYOUT_KEYWORDS)), 0)
 
 
-def _labelled_cell(cells: Column, label_prefix: str) -> Column:
+def labelled_cell(cells: Column, label_prefix: str) -> Column:
+    """The last cell whose label starts with the prefix, ignoring case."""
     low = label_prefix.lower()
     return last_of(F.filter(F.coalesce(cells, F.array().cast("array<string>")), lambda c: F.lower(trim_unicode(c)).startswith(low)))
 
@@ -163,13 +164,13 @@ def integer_text_or_verbatim(v: Column) -> Column:
 
 def extract_numbers(cells: Column) -> Column:
     """Struct (build_year, rooms) from imobiliare.ro labelled cells."""
-    year_value = value_after_colon(_labelled_cell(cells, "An constr"))
-    rooms_value = value_after_colon(_labelled_cell(cells, "Nr. cam"))
+    year_value = value_after_colon(labelled_cell(cells, "An constr"))
+    rooms_value = value_after_colon(labelled_cell(cells, "Nr. cam"))
     return F.struct(first_year(year_value).alias("build_year"), integer_text_or_verbatim(rooms_value).alias("rooms"))
 
 
 def imobiliare_floor(cells: Column) -> Column:
-    return parse_floor(value_after_colon(_labelled_cell(cells, "Etaj")))
+    return parse_floor(value_after_colon(labelled_cell(cells, "Etaj")))
 
 
 # -- Storia ------------------------------------------------------------------------------------

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from imoflow.functions import text
 from imoflow.functions.keys import fingerprint as fingerprint_key
+from imoflow.functions.keys import key64, natural_key
 from imoflow.operators import fields as fx
 from imoflow.operators import history as hx
 from imoflow.operators import landing as lx
@@ -346,8 +347,6 @@ def explode_images(spark: SparkSession, folder: str) -> DataFrame:
 def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Surrogate keys of counties, localities and listings from their natural keys."""
     b = normalized_batch(spark, folder)
-    from imoflow.functions.keys import key64, natural_key
-
     counties = b.select(F.lit("county").alias("entity"), F.col("county_name").alias("natural_key"))
     localities = b.select(F.lit("locality").alias("entity"), natural_key("county_name", "locality_name").alias("natural_key"))
     listings = b.select(F.lit("listing").alias("entity"), F.col("raw_id").alias("natural_key"))
@@ -788,7 +787,7 @@ def labelled_values(spark: SparkSession, folder: str) -> DataFrame:
     f = _page_fields(spark, folder, "detail").filter(F.col("platform") == fx.IMOBILIARE)
 
     def cell(prefix):
-        return fx.value_after_colon(fx._labelled_cell(F.col("detail_cells"), prefix))
+        return fx.value_after_colon(fx.labelled_cell(F.col("detail_cells"), prefix))
 
     return f.select(
         "snapshot_id", "url", F.get("area_texts", 0).alias("area_text"), cell("Etaj").alias("floor_text"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -25,6 +26,21 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def importable_in_workers(spark: SparkSession) -> None:
+    """Let local-mode Python workers import this package.
+
+    On a cluster the package is shipped with the job (``--py-files``); in local mode the workers
+    share this machine, so the package root is added to their PYTHONPATH.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        sc.environment["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A folder no other run uses, under the shared work folder."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

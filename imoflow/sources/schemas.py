@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-S, I, L, D, B, TS = T.StringType(), T.IntegerType(), T.LongType(), T.DateType(), T.BooleanType(), T.TimestampType()
+S, I, L, D, B = T.StringType(), T.IntegerType(), T.LongType(), T.DateType(), T.BooleanType()
+# Source timestamps carry no time zone (wall clock), so days never depend on the session time zone.
+TS = T.TimestampNTZType()
 ARR = T.ArrayType(T.StringType())
 
 

@@ -97,3 +97,42 @@ def test_stream_landing_restart(spark):
     got = sorted((r.record_id, r.seen_on) for r in store.table("raw_listings").collect())
     # Record 4's fingerprint equals record 1's (same city), but it arrived later, so record 1 stays.
     assert got == [(1, d), (2, d), (3, d + dt.timedelta(days=1))]
+
+
+def test_stream_refresh_restart(spark):
+    feeds = spark.createDataFrame([(1, 0, "OLX", "o", "s", None, None)], "feed_id int, feed_rank int, platform string, origin string, start_url string, transaction_type string, property_type string")
+    d = dt.date(2024, 1, 1)
+    batches = _records(spark, [(1, d, dt.datetime(2024, 1, 1)), (2, d, dt.datetime(2024, 1, 1)), (3, d, dt.datetime(2024, 1, 1))])
+    schema = "obs_id long, url string, observed_on date, price long, reason string, checked_at timestamp_ntz"
+
+    def at(day, hour=0):
+        return dt.datetime(2024, 1, day, hour)
+
+    files = [
+        [(1, "u1", dt.date(2024, 1, 2), 150, "ok", at(2)), (2, "u2", dt.date(2024, 1, 2), None, "gone", at(2))],
+        [(3, "u1", dt.date(2024, 1, 3), 0, "price_unread", at(3)), (1, "u1", dt.date(2024, 1, 2), 150, "ok", at(2)), (4, "u1", dt.date(2024, 1, 4), 170, "ok", at(4))],
+        # Arrives late: day 3 is older than the version opened on day 4, so it is ignored.
+        [(5, "u1", dt.date(2024, 1, 3), 160, "ok", at(5)), (6, "u2", dt.date(2024, 1, 5), 99, "ok", at(5))],
+    ]
+    results = []
+    for restart in (True, False):
+        root = new_run_folder(spark, "t-stream-refresh")
+        store = Store(spark, f"{root}/store")
+        streaming.seed_refresh_store(store, batches, feeds)
+        for i, rows in enumerate(files):
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/source/part-{i}")
+            if restart:
+                streaming.start_refresh_stream(spark, f"{root}/source/*", store, f"{root}/ckpt").awaitTermination()
+        if not restart:
+            streaming.start_refresh_stream(spark, f"{root}/source/*", store, f"{root}/ckpt", max_files_per_trigger=3).awaitTermination()
+        store.refresh()
+        results.append(sorted((r.raw_id, r.version, r.price, r.status, r.valid_from, r.valid_to) for r in streaming.refresh_history(store).collect()))
+    assert results[0] == results[1]
+    by_price = sorted((p, s, vf, vt) for _, _, p, s, vf, vt in results[0])
+    assert by_price == [
+        (101, "modificat", d, dt.date(2024, 1, 2)),
+        (102, "inactiv", d, dt.date(2024, 1, 2)),
+        (103, "activ", d, None),
+        (150, "modificat", dt.date(2024, 1, 2), dt.date(2024, 1, 4)),
+        (170, "activ", dt.date(2024, 1, 4), None),
+    ]
