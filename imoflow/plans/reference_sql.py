@@ -11,11 +11,19 @@ import os
 SQL_FOLDER = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 
 
+def _read(name: str) -> str:
+    with open(os.path.join(SQL_FOLDER, name + ".sql"), encoding="utf-8") as f:
+        return f.read()
+
+
+def _expand(sql: str) -> str:
+    """Replace ``@other@`` with the query of ``other.sql``, so a report can build on another job."""
+    parts = sql.split("@")
+    for i in range(1, len(parts), 2):
+        parts[i] = "(" + _expand(_read(parts[i])) + ")"
+    return "".join(parts)
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> SQL text."""
-    out = {}
-    for name in sorted(os.listdir(SQL_FOLDER)):
-        if name.endswith(".sql"):
-            with open(os.path.join(SQL_FOLDER, name), encoding="utf-8") as f:
-                out[name[:-4]] = f.read()
-    return out
+    return {n[:-4]: _expand(_read(n[:-4])) for n in sorted(os.listdir(SQL_FOLDER)) if n.endswith(".sql")}
