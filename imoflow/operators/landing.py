@@ -110,9 +110,12 @@ def land_into_store(store: Store, batches: DataFrame, feeds: DataFrame, meta: di
         F.countDistinct(F.when(F.col("valid"), F.col("record_id"))).alias("valid"),
         F.countDistinct(F.when(~F.col("valid"), F.col("record_id"))).alias("invalid"),
     ).first()
-    return {
+    result = {
         "valid": counts["valid"],
         "invalid": counts["invalid"],
         "inserted": inserted,
         "duplicate": counts["valid"] - inserted,
     }
+    # Kept with the store so each landing's counts can be read back later.
+    store.publish({}, meta={"last_landing_counts": result})
+    return result

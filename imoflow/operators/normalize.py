@@ -111,7 +111,7 @@ def split_images(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tokens.filter(~too_long), tokens.filter(too_long).withColumn("reason", F.lit("url_too_long"))
 
 
-def normalize_store(store: Store, checkpoint: bool = True) -> dict:
+def normalize_store(store: Store, checkpoint: bool = True, counts: bool = False) -> dict:
     """Normalize every pending landed row in one commit.
 
     The pending batch is canonicalized once and checkpointed, then read by the six dimension
@@ -169,4 +169,4 @@ def normalize_store(store: Store, checkpoint: bool = True) -> dict:
         return {"processed_segments": sorted(kept | {rewritten})}
 
     store.commit(appends=appends, rewrites={"raw_listings": (pending_segments, flagged)}, meta=processed_after)
-    return {"listings": store.last_segment("listings").count()}
+    return {"listings": store.last_segment("listings").count()} if counts else {}

@@ -181,7 +181,7 @@ def ingest_pages_to_landing(spark: SparkSession, folder: str) -> DataFrame:
 def full_run(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
     """Extract pages, land, normalize and refresh prices from the run date's revisit pages."""
     store = Store(spark, new_run_folder(spark, "full"))
-    lx.land_into_store(store, _page_batches(spark, folder), read_table(spark, folder, "feeds"))
+    lx.land_into_store(store, _page_batches(spark, folder), read_table(spark, folder, "feeds"), counts=False)
     nx.normalize_store(store)
     obs = jobs.page_observations(spark, folder)
     if run_date is None:

@@ -266,9 +266,9 @@ def mark_processed(spark: SparkSession, folder: str, day=SPLIT_LOAD_DAY) -> Data
     store = Store(spark, new_run_folder(spark, "mark"))
     batches, feeds = _t(spark, folder, "listing_batches"), _t(spark, folder, "feeds")
     d = F.lit(hx.as_date(day))
-    lx.land_into_store(store, batches.filter(F.col("seen_on") < d), feeds)
+    lx.land_into_store(store, batches.filter(F.col("seen_on") < d), feeds, counts=False)
     nx.normalize_store(store)
-    lx.land_into_store(store, batches, feeds)
+    lx.land_into_store(store, batches, feeds, counts=False)
     return store.table("raw_listings").select("raw_id", "processed")
 
 
@@ -284,9 +284,9 @@ def _split_store(spark, folder, purpose) -> Store:
     """A store loaded in two steps (rows seen before the split day, then the rest) and normalized after each."""
     store = Store(spark, new_run_folder(spark, purpose))
     batches, feeds = _t(spark, folder, "listing_batches"), _t(spark, folder, "feeds")
-    lx.land_into_store(store, batches.filter(F.col("seen_on") < F.lit(SPLIT_LOAD_DAY)), feeds)
+    lx.land_into_store(store, batches.filter(F.col("seen_on") < F.lit(SPLIT_LOAD_DAY)), feeds, counts=False)
     nx.normalize_store(store)
-    lx.land_into_store(store, batches, feeds)
+    lx.land_into_store(store, batches, feeds, counts=False)
     nx.normalize_store(store)
     return store
 
@@ -357,7 +357,7 @@ def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_store_from(spark: SparkSession, folder: str) -> Store:
     """Land everything into a fresh store and normalize it in one commit."""
     store = Store(spark, new_run_folder(spark, "normalized"))
-    lx.land_into_store(store, _t(spark, folder, "listing_batches"), _t(spark, folder, "feeds"))
+    lx.land_into_store(store, _t(spark, folder, "listing_batches"), _t(spark, folder, "feeds"), counts=False)
     nx.normalize_store(store)
     return store
 
