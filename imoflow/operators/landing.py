@@ -106,15 +106,15 @@ def land_into_store(store: Store, batches: DataFrame, feeds: DataFrame, meta: di
     if not counts:
         return {}
     inserted = store.last_segment("raw_listings").count()
-    counts = landing_reason(with_feed_rank(batches, feeds)).agg(
+    totals = landing_reason(with_feed_rank(batches, feeds)).agg(
         F.countDistinct(F.when(F.col("valid"), F.col("record_id"))).alias("valid"),
         F.countDistinct(F.when(~F.col("valid"), F.col("record_id"))).alias("invalid"),
     ).first()
     result = {
-        "valid": counts["valid"],
-        "invalid": counts["invalid"],
+        "valid": totals["valid"],
+        "invalid": totals["invalid"],
         "inserted": inserted,
-        "duplicate": counts["valid"] - inserted,
+        "duplicate": totals["valid"] - inserted,
     }
     # Kept with the store so each landing's counts can be read back later.
     store.publish({}, meta={"last_landing_counts": result})

@@ -130,8 +130,10 @@ def normalize_store(store: Store, checkpoint: bool = True, counts: bool = False)
     def existing(name):
         return store.table(name) if store.has(name) else None
 
+    # A fact needs its county and locality (always present for validated rows).
+    placed = batch.filter(F.col("county_name").isNotNull() & F.col("locality_name").isNotNull())
     old_facts = existing("listings")
-    new_facts = fact_rows(batch)
+    new_facts = fact_rows(placed)
     if old_facts is not None:
         new_facts = new_facts.join(old_facts.select("raw_id"), "raw_id", "left_anti")
     have_history = existing("history_open")
@@ -153,9 +155,8 @@ def normalize_store(store: Store, checkpoint: bool = True, counts: bool = False)
     for table in DIMENSIONS:
         appends[table] = unseen(dimension_rows(batch, table), existing(table), ["name"])
 
-    # Every pending row now has a fact (county and city are never NULL after validation);
-    # flag exactly those whose raw_id reached the fact.
-    facts_after = batch.select("raw_id").distinct().withColumn("_has_fact", F.lit(True))
+    # Flag exactly the pending rows that now have a fact; any other row stays pending.
+    facts_after = placed.select("raw_id").distinct().withColumn("_has_fact", F.lit(True))
     flagged = (
         pending_landed.join(facts_after, "raw_id", "left")
         .withColumn("processed", F.col("processed") | F.coalesce("_has_fact", F.lit(False)))
