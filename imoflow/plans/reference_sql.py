@@ -1,7 +1,8 @@
 """DuckDB reference SQL for the jobs whose result plain SQL can state exactly.
 
 Each ``sql/<job>.sql`` file reads the input tables as views under their own names. They
-serve as independent checks of the Spark jobs of the same name.
+serve as independent checks of the Spark jobs of the same name. Files starting with ``_`` are
+shared building blocks, included by others as ``@name@``.
 """
 
 from __future__ import annotations
@@ -26,4 +27,5 @@ def _expand(sql: str) -> str:
 
 def reference_sql() -> dict[str, str]:
     """Job name -> SQL text."""
-    return {n[:-4]: _expand(_read(n[:-4])) for n in sorted(os.listdir(SQL_FOLDER)) if n.endswith(".sql")}
+    names = sorted(n[:-4] for n in os.listdir(SQL_FOLDER) if n.endswith(".sql") and not n.startswith("_"))
+    return {n: _expand(_read(n)) for n in names}
