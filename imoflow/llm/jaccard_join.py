@@ -7,7 +7,8 @@ than the bound, linked sets agree in a whole bucket. Sets are sketched per band
 buckets and are then compared in full.
 
 Equal sets are one class from the start, and a class is compared first with the smallest member of each
-bucket it is in. Only buckets whose members still lie in different components need more comparisons.
+bucket it is in. Only buckets whose members still lie in different components need more comparisons, of
+pairs whose parity bits differ in no more places than a link allows.
 """
 
 from __future__ import annotations
@@ -23,6 +24,13 @@ from imoflow.llm.common import SLOTS, components, saved, slot_filter
 from imoflow.llm.words import Words, byte_set, grams, mix, slices, words
 
 _WORD = byte_set("spaced")
+PARITY_BITS = 1024
+
+
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each of PARITY_BITS places: whether an odd number of hashes falls on it."""
+    counts = np.bincount((shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits(counts & 1 == 1).view(np.uint64)
 
 
 def shingle_sets(found: Words, n: int) -> list[np.ndarray]:
@@ -102,11 +110,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
             sets = shingle_sets(words(batch["text"], _WORD), shingle)
             total = [np.bitwise_xor.reduce(s) if len(s) else np.uint64(0) for s in sets]
             spread = [mix(s.copy()).sum(dtype=np.uint64) for s in sets]
-            columns = [batch["id"], pa.array([len(s) for s in sets], pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (total, spread)), _lists([bands.keys(s) for s in sets])]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "d1", "d2", "keys"])
+            columns = [batch["id"], pa.array([len(s) for s in sets], pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (total, spread)), _lists([bands.keys(s) for s in sets]), _lists([parity(s) for s in sets])]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "d1", "d2", "keys", "bits"])
 
-    sketched = saved(texts.mapInArrow(sketch, f"id {id_type}, n bigint, d1 bigint, d2 bigint, keys array<bigint>"), "sketches")
-    classes = saved(sketched.where("n > 0").groupBy("d1", "d2", "n").agg(F.min("id").alias("id"), F.first("keys").alias("keys")), "classes")
+    sketched = saved(texts.mapInArrow(sketch, f"id {id_type}, n bigint, d1 bigint, d2 bigint, keys array<bigint>, bits array<bigint>"), "sketches")
+    classes = saved(sketched.where("n > 0").groupBy("d1", "d2", "n").agg(F.min("id").alias("id"), F.first("keys").alias("keys"), F.first("bits").alias("bits")), "classes")
     keyed = classes.where("id is not null")
     shared = keyed.select("id", F.explode("keys").alias("key")).groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("other"))
     shared = saved(shared.where("leader < other").select("key", "leader"), "shared-keys")
@@ -149,10 +157,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     placed = members.where("id != leader").join(apart, ["leader", "id"]).join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = saved(placed, "placed")
     split = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
-    split = placed.join(split, "key", "left_semi")
+    split = placed.join(split, "key", "left_semi").join(classes.select("id", "bits"), "id")
     x, y = split.alias("x"), split.alias("y")
     near = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
     near &= F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - percent / 100 + 1e-9
+    differing = F.aggregate(F.zip_with("x.bits", "y.bits", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, d: n + d)
+    near &= differing * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
     second = compared(x.join(y, near).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
     links = first.where("linked").select("a", "b").union(second.where("linked").select("a", "b"))
     groups = components(links).withColumnRenamed("node", "id")
