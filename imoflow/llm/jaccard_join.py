@@ -7,17 +7,18 @@ than the bound, linked sets agree in a whole bucket. Sets are sketched per band
 buckets and are then compared in full.
 
 Equal sets are one class from the start, and a class is compared first with the smallest member of each
-bucket it is in. Only buckets whose members still lie in different components need more comparisons, of
-pairs whose parity bits differ in no more places than a link allows.
+bucket it is in. Only buckets whose members still lie in different components need more comparisons. Sets
+are fetched and compared in full only for pairs whose parity bits differ in no more places than a link allows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from imoflow.llm.common import SLOTS, components, saved, slot_filter
@@ -63,6 +64,14 @@ class Bands:
         small = self.begins[band + 1] - 1
         return (small + small * 100 // self.percent) * (100 - self.percent) // (100 + self.percent)
 
+    def lightest(self, band: int, buckets: int, spare: int) -> int:
+        """Fewest hashes that a bucket must hold, so that the smallest sets of the band have few with less."""
+        mean = self.begins[band] / buckets
+        for least in (3, 2):
+            if 1.3 * buckets * sum(math.exp(-mean) * mean**i / math.factorial(i) for i in range(least)) <= spare:
+                return least
+        return 1
+
     def keys(self, shingles: np.ndarray) -> np.ndarray:
         """Hashes of the buckets that a set is joined on, in its own band and those of smaller partners."""
         size, found = len(shingles), [np.zeros(0, np.uint64)]
@@ -72,7 +81,7 @@ class Bands:
         for band in range(self.band(max(1, -(-size * self.percent // 100))), last + 1):
             differ = self.differing(band)
             if differ:  # else only equal sets are linked
-                spare = differ // 16
+                spare = differ // 8
                 n = differ + 1 + spare
                 edges = np.searchsorted(shingles, np.arange(n, dtype=np.uint64) * np.uint64(2**64 // n))
                 counts = np.diff(edges, append=size)
@@ -81,7 +90,7 @@ class Bands:
                 value[full] = np.bitwise_xor.reduceat(shingles, edges[full])
                 # Nearly empty buckets agree by chance. Linked sets agree in spare + 1 buckets, so up to
                 # spare of them may go; equal buckets are equally full, so both sets drop the same ones.
-                light = counts < 3
+                light = counts < self.lightest(band, n, spare)
                 chosen = ~light if light.sum() <= spare else np.ones(n, bool)
                 found.append(mix(value[chosen] + (np.flatnonzero(chosen) + (band << 40)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
         return np.concatenate(found)
@@ -131,8 +140,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     members = keyed.select("id", "n", "keys").mapInArrow(filtered, f"id {id_type}, n bigint, key bigint").join(shared, "key")
     members = saved(members, "members")
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        """Pairs (a, b) with the percent-free counts that decide a link."""
+    def possible(x: str, y: str) -> Column:
+        """Whether sizes and parity bits of the sides x and y of a join leave room for a link."""
+        n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+        differing = F.aggregate(F.zip_with(f"{x}.bits", f"{y}.bits", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, d: total + d)
+        return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differing * (100 + percent) <= (n + m) * (100 - percent))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) whose sets are as similar as a link asks for."""
         pairs = saved(pairs.distinct(), "pairs")
         involved = slot_filter(pairs.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("h")), "h")
 
@@ -146,26 +161,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
         held = saved(texts.mapInArrow(sets, f"id {id_type}, shingles array<bigint>").join(needed, "id", "left_semi"), "sets")
         both = pairs.join(held.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(held.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
         both = both.select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("common"))
-        both = both.select("a", "b", "common", (F.col("total") - F.col("common")).alias("union"))
-        return saved(both.withColumn("linked", F.expr(f"100 * common >= {percent} * union")), "compared")
-
-    first = compared(members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")))
-    groups = saved(components(first.where("linked")), "components")
-    # The Jaccard distance is a metric: two members whose distances to a third differ by more than a link
-    # allows can't be linked.
-    apart = first.select(F.col("a").alias("leader"), F.col("b").alias("id"), (1 - F.col("common") / F.col("union")).alias("distance"))
-    placed = members.where("id != leader").join(apart, ["leader", "id"]).join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    placed = saved(placed, "placed")
+        return saved(both.where(f"100 * common >= {percent} * (total - common)").select("a", "b"), "linked")
+
+    sides = classes.select("id", "n", "bits")
+    led = members.where("id != leader").select("leader", "id").distinct().alias("p")
+    led = led.join(sides.alias("x"), F.col("p.leader") == F.col("x.id")).join(sides.alias("y"), (F.col("p.id") == F.col("y.id")) & possible("x", "y"))
+    first = linked(led.select(F.col("p.leader").alias("a"), F.col("p.id").alias("b")))
+    groups = components(first).withColumnRenamed("node", "id")
+    placed = saved(members.where("id != leader").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")), "placed")
     split = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
-    split = placed.join(split, "key", "left_semi").join(classes.select("id", "bits"), "id")
+    split = placed.join(split, "key", "left_semi").join(sides, "id")
     x, y = split.alias("x"), split.alias("y")
-    near = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-    near &= F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - percent / 100 + 1e-9
-    differing = F.aggregate(F.zip_with("x.bits", "y.bits", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, d: n + d)
-    near &= differing * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
-    second = compared(x.join(y, near).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
-    links = first.where("linked").select("a", "b").union(second.where("linked").select("a", "b"))
-    groups = components(links).withColumnRenamed("node", "id")
+    near = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & possible("x", "y")
+    second = linked(x.join(y, near).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+    groups = components(first.union(second)).withColumnRenamed("node", "id")
     labelled = classes.select("d1", "d2", "n", "id").join(groups, "id", "left").select("d1", "d2", "n", F.col("id").alias("class_id"), F.coalesce("component", "id").alias("component_id"))
     own = F.when(F.col("n") == 0, F.col("id"))
     joined = sketched.select("id", "n", "d1", "d2").join(labelled, ["d1", "d2", "n"], "left")
