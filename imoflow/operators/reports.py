@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from imoflow.session import new_run_folder
+
 # Relative accuracy parameter of the percentile sketch (rank error about 1/ACCURACY of n).
 PERCENTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Log2 of the registers of the distinct-count sketch: a standard error of about 0.8%.
+DISTINCT_LOG_REGISTERS = 14
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str, partitions: int | None = None) -> DataFrame:
@@ -18,12 +20,15 @@ def exact_median(df: DataFrame, keys: list[str], value: str, partitions: int | N
     (keys, value), so a group holding a large share of the rows is spread over many
     partitions. Each partition numbers its rows per group, a small table of per-partition
     counts gives each chunk its offset, and only the one or two middle rows per group are kept.
-    Both branches read the same range exchange; its bounds come from a seeded sample of the
-    same input, so a recomputed branch sees the same partitions.
+    The partitioned rows are written to the shared work folder first, so both branches read the
+    same partitions.
     """
     data = df.select(*keys, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = data.repartitionByRange(n, *keys, "_v").withColumn("_pid", F.spark_partition_id())
+    written = new_run_folder(df.sparkSession, "median")
+    ranged.write.parquet(written)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(written)
     chunk = Window.partitionBy("_pid", *keys).orderBy("_v")
     local = ranged.withColumn("_rn", F.row_number().over(chunk))
     sizes = ranged.groupBy("_pid", *keys).agg(F.count("*").alias("_c"))
@@ -45,24 +50,14 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[flo
     return out.select(*keys, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
 
 
-# Below this sketched count a day's distinct values are counted exactly: a sketch's absolute error
-# of even one value would break a 5% bound on a day with a dozen flats, and such days are cheap.
-EXACT_BELOW = 10_000
-
+def distinct_per_day(df: DataFrame, day: str, approx_col: str) -> DataFrame:
+    """Number of rows and a sketched distinct count of one column, per day.
 
-def distinct_per_day(df: DataFrame, day: str, exact_col: str, approx_col: str) -> DataFrame:
-    """Exact distinct count of one column and a sketched distinct count of another, per day.
-
-    The sketch (HyperLogLog++) is merged map-side, so large days never shuffle their distinct
-    values; days whose estimate is small get an exact count from a second, filtered pass.
+    The sketch is merged map-side, so no day shuffles its distinct values; it holds a few values
+    exactly, so small days are as right as large ones.
     """
-    est = df.groupBy(day).agg(
-        F.countDistinct(exact_col).alias("n_rows"),
-        F.approx_count_distinct(approx_col, DISTINCT_RSD).alias("_approx"),
-    )
-    small_days = est.filter(F.col("_approx") < EXACT_BELOW).select(day)
-    exact = df.join(small_days, day, "left_semi").groupBy(day).agg(F.countDistinct(approx_col).alias("_exact"))
-    return est.join(exact, day, "left").select(day, "n_rows", F.coalesce("_exact", "_approx").alias("approx_flats"))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(approx_col, DISTINCT_LOG_REGISTERS))
+    return df.groupBy(day).agg(F.count("*").alias("n_rows"), sketch.alias("approx_flats"))
 
 
 def cross_platform(keyed: DataFrame) -> DataFrame:

@@ -30,36 +30,31 @@ def land_day_by_day(store: Store, batches: DataFrame, feeds: DataFrame, stop_aft
     """Land each seen_on day in ascending order, with one committed landing state per day.
 
     Because the earliest seen_on wins a fingerprint, landing days in order inserts each
-    fingerprint on its first day. So the choice for every remaining day is computed in one
-    pass, written once partitioned by day, and then each day is committed in order by its
-    own manifest (no Spark job per day). The last committed day is part of every manifest:
-    a stopped run resumes after it, and a day already committed is never landed again.
+    fingerprint on its first day. So the choice for every day with rows not landed yet is
+    computed in one pass, written once partitioned by day, and then each day is committed in
+    order by its own manifest (no Spark job per day). What is new is told by the stored
+    fingerprints and rejected records, not by a date: a stopped run goes on with the days it
+    left, and rows that arrive late for an earlier day still land.
     Returns the number of days committed by this call.
     """
-    done = store.meta.get("landed_through")
-    todo = batches if done is None else batches.filter(F.col("seen_on") > F.lit(hx.as_date(done)))
-    days = distinct_days(todo, "seen_on")
-    if stop_after is not None:
-        days = days[:stop_after]
-    if not days:
-        return 0
-    todo = todo.filter(F.col("seen_on") <= F.lit(days[-1]))
-    good, bad = lx.keyed_valid_rows(todo, feeds)
+    good, bad = lx.keyed_valid_rows(batches, feeds)
     chosen = lx.choose_landing_rows(good)
     if store.has("raw_listings"):
         chosen = lx.new_landing_rows(chosen, store.table("raw_listings"))
+    if store.has("landing_rejects"):
+        bad = bad.join(store.table("landing_rejects").select("record_id"), "record_id", "left_anti").select(bad.columns)
     day_col = F.date_format("seen_on", "yyyy-MM-dd")
     seg, ddl = store.stage("raw_listings", chosen.withColumn("_day", day_col), "_day")
     rseg, rddl = store.stage("landing_rejects", bad.withColumn("_day", day_col), "_day")
     have = set(store.staged_partitions(seg, "_day"))
     have_rejects = set(store.staged_partitions(rseg, "_day"))
-    for day in days:
-        key = day.isoformat()
+    days = sorted(have | have_rejects)[:stop_after]
+    for key in days:
         added = {
             "raw_listings": ([f"{seg}/_day={key}"] if key in have else [], ddl),
             "landing_rejects": ([f"{rseg}/_day={key}"] if key in have_rejects else [], rddl),
         }
-        store.publish(added, meta={"landed_through": key})
+        store.publish(added)
     return len(days)
 
 
@@ -102,23 +97,20 @@ def run_daily_loop(
         days = days[:stop_after]
     if not days:
         return 0
-    staged = store.meta.get("staged_landing")
-    if staged is None:
-        # First-writer-wins by earliest seen_on, so every fingerprint's landing day is known
-        # up front; the choice is written once, partitioned by day, and published as days commit.
-        chosen = lx.land_rows(batches, feeds).withColumn("processed", F.lit(True))
-        seg, ddl = store.stage("raw_listings", chosen.withColumn("_day", F.date_format("seen_on", "yyyy-MM-dd")), "_day")
-        store.publish({}, meta={"staged_landing": [seg, ddl]})
-        staged = [seg, ddl]
-    seg, ddl = staged
-    staged_days = store.staged_partitions(seg, "_day")
+    # First-writer-wins by earliest seen_on, so the landing day of every fingerprint not landed
+    # yet is known up front; the choice is written once per run, partitioned by day, and published
+    # as days commit. Rows that arrive late for a day already run land with the next block.
+    chosen = lx.land_rows(batches, feeds).withColumn("processed", F.lit(True))
+    if store.has("raw_listings"):
+        chosen = lx.new_landing_rows(chosen, store.table("raw_listings"))
+    seg, ddl = store.stage("raw_listings", chosen.withColumn("_day", F.date_format("seen_on", "yyyy-MM-dd")), "_day")
+    waiting = sorted(store.staged_partitions(seg, "_day"))
     stage_df = store.spark.read.parquet(f"{store.root}/{seg}")
     daily = hx.daily_observations(observations)
     for i in range(0, len(days), max(1, days_per_commit)):
         block = days[i : i + max(1, days_per_commit)]
-        since = store.meta.get("landed_through")
         key = block[-1].isoformat()
-        new_days = [k for k in staged_days if k <= key and (since is None or k > since)]
+        new_days, waiting = [k for k in waiting if k <= key], [k for k in waiting if k > key]
         new_rows = stage_df.filter(F.col("_day").isin(new_days)).drop("_day")
         facts = nx.fact_rows(nx.with_keys(nx.canonical_batch(new_rows)))
         seeds = nx.seed_rows(facts).join(new_rows.select("raw_id", "url"), "raw_id").select(*LOOP_STATE)
@@ -135,7 +127,7 @@ def run_daily_loop(
         store.commit(
             appends={"history_closed": rx._stored(closed)},
             replaces={"history_open": new_open},
-            meta={"landed_through": key, "refreshed_through": key},
+            meta={"refreshed_through": key},
             staged={"raw_listings": ([f"{seg}/_day={k}" for k in new_days], ddl)},
         )
     return len(days)

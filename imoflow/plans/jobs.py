@@ -577,7 +577,7 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: exact distinct records and sketched distinct fingerprints."""
-    return rpt.distinct_per_day(_valid_keyed_records(spark, folder), "seen_on", "record_id", "raw_id")
+    return rpt.distinct_per_day(_valid_keyed_records(spark, folder), "seen_on", "raw_id")
 
 
 def cross_platform_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -719,8 +719,11 @@ def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _page_fields(spark, folder, kind) -> DataFrame:
+def _page_fields(spark, folder, kind, platform=None) -> DataFrame:
+    """Field texts of the stored pages of one kind; only the chosen platform's pages are parsed."""
     pages = _pages(spark, folder).filter((F.col("kind") == kind) & F.col("html").isNotNull())
+    if platform:
+        pages = pages.filter(F.col("platform") == platform)
     pages = pages.withColumn("fetched_on", F.to_date("fetched_at"))
     keep = ["feed_id", "kind", "url", "final_url", "fetch_error", "fetched_on", "platform", "origin", "transaction_type", "property_type"]
     return html.extract_page_fields(pages, keep)
@@ -747,9 +750,9 @@ def select_fields(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _detail_fields_as_listing_fields(spark, folder) -> DataFrame:
+def _detail_fields_as_listing_fields(spark, folder, platform=None) -> DataFrame:
     """Detail-page fields shaped like extracted listing fields, keyed by snapshot_id."""
-    f = _page_fields(spark, folder, "detail")
+    f = _page_fields(spark, folder, "detail", platform)
     return f.select(
         F.col("snapshot_id").alias("field_id"), "feed_id", "platform", "url", F.col("fetched_on").alias("scraped_on"),
         "crumbs", "attribute_lines", "rooms_line", "city_text", "county_text", "address", "area_texts", "detail_cells",
@@ -759,9 +762,9 @@ def _detail_fields_as_listing_fields(spark, folder) -> DataFrame:
     )
 
 
-def page_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def page_records(spark: SparkSession, folder: str, platform: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(listing records, quarantined pages) extracted from every stored detail page."""
-    fields = _detail_fields_as_listing_fields(spark, folder)
+    fields = _detail_fields_as_listing_fields(spark, folder, platform)
     good, bad = fx.records_from_fields(fields.filter(F.col("parse_error").isNull()), None)
     broken = fields.filter(F.col("parse_error").isNotNull()).select("field_id", "platform", "url", F.col("parse_error").alias("reason"))
     return good, bad.unionByName(broken)
@@ -769,22 +772,22 @@ def page_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
 
 def extract_olx(spark: SparkSession, folder: str) -> DataFrame:
     """Listing records from stored OLX detail pages."""
-    return page_records(spark, folder)[0].filter(F.col("platform") == fx.OLX)
+    return page_records(spark, folder, fx.OLX)[0]
 
 
 def extract_imobiliare(spark: SparkSession, folder: str) -> DataFrame:
     """Listing records from stored imobiliare.ro detail pages."""
-    return page_records(spark, folder)[0].filter(F.col("platform") == fx.IMOBILIARE)
+    return page_records(spark, folder, fx.IMOBILIARE)[0]
 
 
 def extract_storia(spark: SparkSession, folder: str) -> DataFrame:
     """Listing records from stored Storia detail pages."""
-    return page_records(spark, folder)[0].filter(F.col("platform") == fx.STORIA)
+    return page_records(spark, folder, fx.STORIA)[0]
 
 
 def labelled_values(spark: SparkSession, folder: str) -> DataFrame:
     """imobiliare.ro area, floor, year and rooms texts read through their labels."""
-    f = _page_fields(spark, folder, "detail").filter(F.col("platform") == fx.IMOBILIARE)
+    f = _page_fields(spark, folder, "detail", fx.IMOBILIARE)
 
     def cell(prefix):
         return fx.value_after_colon(fx.labelled_cell(F.col("detail_cells"), prefix))

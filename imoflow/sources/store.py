@@ -24,11 +24,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file: first under a temporary name, then renamed into place."""
     fs, p = _fs(spark, path)

@@ -10,11 +10,3 @@ from imoflow.sources.schemas import INPUTS
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with the table's declared schema."""
     return spark.read.schema(INPUTS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def read_stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the same table as a file stream (every file present is new data)."""
-    reader = spark.readStream.schema(INPUTS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -77,3 +77,21 @@ def test_split_normalization_equals_one(spark, small):
     assert one.table("raw_listings").filter(~F.col("processed")).count() == 0
     keys = {(r.table_name, r.constraint_name): r.n_bad for r in jobs.check_keys(spark, small).collect()}
     assert all(v == 0 for v in keys.values()), keys
+
+
+def test_runs_on_a_growing_table_lose_no_listing(spark, small, tmp_path):
+    batches, feeds = read_table(spark, small, "listing_batches"), read_table(spark, small, "feeds")
+    first = batches.filter("landed_at < '2024-03-01'")
+    wanted = {r["raw_id"] for r in lx.land_rows(batches, feeds).select("raw_id").collect()}
+    store = Store(spark, str(tmp_path / "landing"))
+    incremental.land_day_by_day(store, first, feeds)
+    incremental.land_day_by_day(store, batches, feeds)
+    landed = [r["raw_id"] for r in store.table("raw_listings").select("raw_id").collect()]
+    assert sorted(landed) == sorted(wanted)
+    observations = read_table(spark, small, "observations")
+    loop = Store(spark, str(tmp_path / "loop"))
+    incremental.run_daily_loop(loop, first, feeds, observations.filter("observed_on < '2024-03-01'"), days_per_commit=30)
+    incremental.run_daily_loop(loop, batches, feeds, observations, days_per_commit=30)
+    last = observations.agg({"observed_on": "max"}).first()[0]
+    due = {r["raw_id"] for r in lx.land_rows(batches, feeds).filter(F.col("seen_on") <= F.lit(last)).select("raw_id").collect()}
+    assert due <= {r["raw_id"] for r in incremental.loop_history(loop).select("raw_id").collect()}
