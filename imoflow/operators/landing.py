@@ -40,16 +40,20 @@ def landing_reason(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", _reason_chain(True)).withColumn("valid", F.col("reason").isNull())
 
 
-def schema_violations(batches: DataFrame) -> DataFrame:
-    """One row per (record_id, column_name, rule) that a record breaks."""
+def with_violations(batches: DataFrame) -> DataFrame:
+    """Add ``violations``: column_name and rule of every landing-table rule that the row breaks."""
     checks = []
     for column in LANDING_NOT_NULL:
         checks.append(F.when(F.col(column).isNull(), F.struct(F.lit(column).alias("column_name"), F.lit("not_null").alias("rule"))))
     for column, limit in LANDING_MAX_LENGTH.items():
         checks.append(F.when(F.length(column) > limit, F.struct(F.lit(column).alias("column_name"), F.lit("max_length").alias("rule"))))
-    v = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    return batches.withColumn("violations", F.filter(F.array(*checks), lambda x: x.isNotNull()))
+
+
+def schema_violations(checked: DataFrame) -> DataFrame:
+    """One row per (record_id, column_name, rule) that a record breaks."""
     return (
-        batches.select("record_id", F.explode(v).alias("v"))
+        checked.select("record_id", F.explode("violations").alias("v"))
         .select("record_id", "v.column_name", "v.rule")
         .dropDuplicates(["record_id", "column_name", "rule"])
     )
@@ -69,22 +73,25 @@ def keyed_valid_rows(batches: DataFrame, feeds: DataFrame) -> tuple[DataFrame, D
     return good, bad
 
 
-def choose_landing_rows(keyed: DataFrame) -> DataFrame:
-    """One row per fingerprint: earliest seen_on, then lowest feed rank, smallest url (NULL last), record_id."""
-    value_cols = [c for c in LANDING_COLUMNS if c not in ("raw_id", "processed")]
+def choose_landing_rows(keyed: DataFrame, columns: list[str] = LANDING_COLUMNS) -> DataFrame:
+    """One row per fingerprint: earliest seen_on, then lowest feed rank, smallest url (NULL last), record_id.
+
+    Only raw_id and the named landing columns go through the shuffle and are returned.
+    """
+    value_cols = [c for c in columns if c not in ("raw_id", "processed")]
     chosen = first_by(
         keyed,
         ["raw_id"],
         [F.col("seen_on"), F.col("feed_rank"), F.col("url").isNull(), F.col("url"), F.col("record_id")],
         value_cols,
     )
-    return chosen.withColumn("processed", F.lit(False)).select(*LANDING_COLUMNS)
+    return chosen.withColumn("processed", F.lit(False)).select(*[c for c in LANDING_COLUMNS if c == "raw_id" or c in columns])
 
 
-def land_rows(batches: DataFrame, feeds: DataFrame) -> DataFrame:
-    """The landing table that landing ``batches`` into an empty store would produce."""
+def land_rows(batches: DataFrame, feeds: DataFrame, columns: list[str] = LANDING_COLUMNS) -> DataFrame:
+    """The landing table, or some of its columns, that landing ``batches`` into an empty store would produce."""
     good, _ = keyed_valid_rows(batches, feeds)
-    return choose_landing_rows(good)
+    return choose_landing_rows(good, columns)
 
 
 def new_landing_rows(candidates: DataFrame, landed: DataFrame) -> DataFrame:
@@ -92,17 +99,20 @@ def new_landing_rows(candidates: DataFrame, landed: DataFrame) -> DataFrame:
     return candidates.join(landed.select("raw_id"), "raw_id", "left_anti")
 
 
-def land_into_store(store: Store, batches: DataFrame, feeds: DataFrame, meta: dict | None = None, counts: bool = True) -> dict:
+def land_into_store(
+    store: Store, batches: DataFrame, feeds: DataFrame, meta: dict | None = None, counts: bool = True, also: dict | None = None
+) -> dict:
     """Validate, key and append only unseen fingerprints to the store's landing table.
 
-    Rejected rows go to ``landing_rejects`` with their reason. Returns the counts of valid,
+    Rejected rows go to ``landing_rejects`` with their reason; tables in ``also`` are appended to in the
+    same commit. Returns the counts of valid,
     invalid, inserted and duplicate records (distinct record_id), kept apart on purpose:
     a duplicate is valid but not inserted.
     """
     good, bad = keyed_valid_rows(batches, feeds)
     chosen = choose_landing_rows(good)
     new_rows = new_landing_rows(chosen, store.table("raw_listings")) if store.has("raw_listings") else chosen
-    store.commit(appends={"raw_listings": new_rows, "landing_rejects": bad}, meta=meta)
+    store.commit(appends={"raw_listings": new_rows, "landing_rejects": bad, **(also or {})}, meta=meta)
     if not counts:
         return {}
     inserted = store.last_segment("raw_listings").count()

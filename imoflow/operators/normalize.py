@@ -40,7 +40,7 @@ def canonical_batch(rows: DataFrame) -> DataFrame:
     county = canonical_place("county")
     city = canonical_place("city")
     return rows.select(
-        "raw_id", "url", "platform", "rooms", "image_urls",
+        *[c for c in ("raw_id", "url", "platform", "rooms", "image_urls") if c in rows.columns],
         county.alias("county_name"),
         city.alias("locality_name"),
         classify_property("property_type").alias("property_class"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from imoflow.session import new_run_folder
+from imoflow.sources.schemas import INACTIVE
 
 # Relative accuracy parameter of the percentile sketch (rank error about 1/ACCURACY of n).
 PERCENTILE_ACCURACY = 10_000
@@ -88,3 +89,61 @@ def lateness(observations: DataFrame, known_urls: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.greatest(delay, F.lit(0))), F.lit(0)).cast("int").alias("max_delay_days"),
         F.count(F.when(F.col("_known").isNull(), True)).alias("n_unknown_url"),
     )
+
+
+def share_below(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Each group's distinct values with n, the group's rows, and share, the part of them with a lower value.
+
+    Equal values are counted before any row is sorted, and values are ranked within narrow bands of a group
+    and then offset by the lower bands, so a hot group spreads over many tasks.
+    """
+    counted = df.groupBy(*keys, value).agg(F.count("*").alias("_c")).withColumn("_band", F.floor(F.log2(value) * 32))
+    lower = Window.partitionBy(*keys, "_band").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    counted = counted.withColumn("_lower", F.coalesce(F.sum("_c").over(lower), F.lit(0)))
+    bands = counted.groupBy(*keys, "_band").agg(F.sum("_c").alias("_rows"))
+    below = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = bands.select(
+        *keys, "_band", F.coalesce(F.sum("_rows").over(below), F.lit(0)).alias("_below"), F.sum("_rows").over(Window.partitionBy(*keys)).alias("n")
+    )
+    share = (F.col("_below") + F.col("_lower")).cast("double") / F.col("n")
+    return counted.join(bands, [*keys, "_band"]).select(*keys, value, "n", share.alias("share"))
+
+
+def market_flow(listings: DataFrame, history: DataFrame) -> DataFrame:
+    """Stock of listings per county, transaction type and month: opening, new, gone, closing and repriced.
+
+    ``listings``: raw_id, county, transaction_type, published_on. Every segment has a row for every month
+    from the first publication to the last event, quiet months included.
+    """
+    segment, counts = ["county", "transaction_type"], ["n_new", "n_gone", "n_repriced"]
+    event = F.when(F.col("status") == INACTIVE, "n_gone").otherwise("n_repriced")
+    ends = history.filter(F.col("valid_to").isNotNull()).select("raw_id", F.col("valid_to").alias("day"), event.alias("event"))
+    events = ends.join(listings.select("raw_id", *segment), "raw_id").drop("raw_id").unionByName(
+        listings.filter(F.col("published_on").isNotNull()).select(*segment, F.col("published_on").alias("day"), F.lit("n_new").alias("event"))
+    )
+    flows = events.groupBy(*segment, F.trunc("day", "MM").alias("month")).agg(
+        *[F.count(F.when(F.col("event") == c, True)).alias(c) for c in counts]
+    )
+    written = new_run_folder(flows.sparkSession, "flow")
+    flows.write.parquet(written)
+    flows = flows.sparkSession.read.schema(flows.schema).parquet(written)
+    first, last = flows.agg(F.min("month"), F.max("month")).first()
+    months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 month"))
+    quiet = flows.select(*segment).distinct().select(*segment, F.explode(months).alias("month"), *[F.lit(0).cast("bigint").alias(c) for c in counts])
+    flows = flows.unionByName(quiet).groupBy(*segment, "month").agg(*[F.sum(c).alias(c) for c in counts])
+    closing = F.sum(F.col("n_new") - F.col("n_gone")).over(Window.partitionBy(*segment).orderBy("month"))
+    flows = flows.withColumn("closing", closing).withColumn("opening", F.col("closing") - F.col("n_new") + F.col("n_gone"))
+    return flows.select(*segment, "month", "opening", "n_new", "n_gone", "closing", "n_repriced")
+
+
+def relisted(gone: DataFrame, records: DataFrame) -> DataFrame:
+    """Gone listings (raw_id, old_url, gone_on) whose flat came back under a url not seen for it before.
+
+    ``records``: raw_id, url and seen_on of every advertisement, reposts included.
+    """
+    firsts = records.filter(F.col("url").isNotNull()).groupBy("raw_id", "url").agg(F.min("seen_on").alias("day"))
+    back = firsts.join(gone, "raw_id").filter(F.col("day") > F.col("gone_on"))
+    back = back.groupBy("raw_id", "old_url", "gone_on").agg(F.min(F.struct("day", "url")).alias("b"))
+    return back.select(
+        "raw_id", "old_url", F.col("b.url").alias("new_url"), "gone_on", F.col("b.day").alias("back_on"), F.datediff("b.day", "gone_on").alias("gap_days")
+    )

@@ -153,35 +153,36 @@ def loop_history(store: Store) -> DataFrame:
     return out
 
 
-def _page_batches(spark, folder) -> DataFrame:
-    """Listing records from stored detail pages, shaped like delivered listing batches."""
-    good, _ = jobs.page_records(spark, folder)
-    return good.select(
-        F.col("field_id").alias("record_id"), "feed_id", "platform", "url", "county", "city", "area", "floor",
-        "build_period", "build_year", "layout", "rooms", "price", "transaction_type", "property_type", "seen_on",
-        "image_urls", F.lit(None).cast("timestamp").alias("landed_at"),
-    )
-
-
 def ingest_pages_to_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing table built from the stored pages of all feeds."""
+    """Landing table built from the stored pages of all feeds; pages that fail are kept with their reason."""
     store = Store(spark, new_run_folder(spark, "pages"))
-    lx.land_into_store(store, _page_batches(spark, folder), read_table(spark, folder, "feeds"))
+    good, bad = jobs.page_records(spark, folder)
+    lx.land_into_store(store, jobs.as_batches(good), read_table(spark, folder, "feeds"), counts=False, also={"extraction_rejects": bad})
     return store.table("raw_listings")
 
 
-def full_run(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
-    """Extract pages, land, normalize and refresh prices from the run date's revisit pages."""
-    store = Store(spark, new_run_folder(spark, "full"))
-    lx.land_into_store(store, _page_batches(spark, folder), read_table(spark, folder, "feeds"), counts=False)
+def run_once(store: Store, spark: SparkSession, folder: str, run_date) -> dict:
+    """Land and normalize what was fetched or delivered by ``run_date``, then apply that day's re-checks.
+
+    A revisited page decides over a delivered result for the same url. Returns the refresh's counts.
+    """
+    day = hx.as_date(run_date)
+    good, bad = jobs.page_records(spark, folder, until=day)
+    delivered = read_table(spark, folder, "listing_batches").filter(F.col("seen_on") <= F.lit(day))
+    feeds = read_table(spark, folder, "feeds")
+    lx.land_into_store(store, delivered.unionByName(jobs.as_batches(good)), feeds, counts=False, also={"extraction_rejects": bad})
     nx.normalize_store(store)
-    obs = jobs.page_observations(spark, folder)
+    pages = jobs.page_observations(spark, folder).filter(F.col("observed_on") == F.lit(day))
+    pages = pages.groupBy("url").agg(F.max_by("price", "snapshot_id").alias("observed_price"))
+    others = hx.day_results(read_table(spark, folder, "observations"), day).join(pages, "url", "left_anti")
+    return rx.refresh_store(store, pages.unionByName(others), day)
+
+
+def full_run(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
+    """History after one full run for a date (by default the last day with revisited pages)."""
     if run_date is None:
-        run_date = obs.agg(F.max("observed_on")).first()[0]
-    day = hx.as_date(run_date)
-    results = obs.filter(F.col("observed_on") == F.lit(day)).select("snapshot_id", "url", "price")
-    latest = results.groupBy("url").agg(F.max(F.struct("snapshot_id", "price")).alias("r")).select(
-        "url", F.col("r.price").alias("observed_price")
-    )
-    rx.refresh_store(store, latest, day)
+        pages = read_table(spark, folder, "page_snapshots").filter(F.col("kind") == "revisit")
+        run_date = pages.agg(F.max(F.to_date("fetched_at"))).first()[0]
+    store = Store(spark, new_run_folder(spark, "full"))
+    run_once(store, spark, folder, run_date)
     return store_history(store).select(*HISTORY_COLUMNS)

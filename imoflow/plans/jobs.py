@@ -24,7 +24,8 @@ from imoflow.operators import reports as rpt
 from imoflow.operators import audit
 from imoflow.operators.common import broadcast_if_small
 from imoflow.session import new_run_folder
-from imoflow.sources.schemas import ACTIVE, CHANGED, HISTORY_COLUMNS, INACTIVE
+from imoflow.operators import refresh as rx
+from imoflow.sources.schemas import ACTIVE, CHANGED, HISTORY_COLUMNS, INACTIVE, LANDING_COLUMNS
 from imoflow.sources import html
 from imoflow.sources.store import Store
 from imoflow.sources.tables import read_table
@@ -36,6 +37,10 @@ DEFAULT_STALE_DAY = dt.date(2024, 6, 30)
 STALE_AFTER_DAYS = 14
 SPLIT_LOAD_DAY = dt.date(2024, 4, 1)
 
+# Landing columns that the history needs, and those that name a listing.
+HISTORY_INPUTS = ["url", "seen_on", "price"]
+WITHOUT_IMAGES = [c for c in LANDING_COLUMNS if c != "image_urls"]
+
 
 def _t(spark, folder, name) -> DataFrame:
     return read_table(spark, folder, name)
@@ -95,8 +100,15 @@ def validate_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enforce_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Every NOT NULL and length violation of the landing table's rules."""
-    return lx.schema_violations(_t(spark, folder, "listing_batches"))
+    """Every NOT NULL and length violation of the landing table's rules.
+
+    Rows that break a rule are written apart from the accepted ones, with what they break.
+    """
+    checked = lx.with_violations(_t(spark, folder, "listing_batches"))
+    store = Store(spark, new_run_folder(spark, "schema"))
+    good = F.size("violations") == 0
+    store.commit(appends={"accepted": checked.filter(good).drop("violations"), "schema_rejects": checked.filter(~good)})
+    return lx.schema_violations(store.table("schema_rejects"))
 
 
 def union_feeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,6 +126,14 @@ def _fields(spark, folder, platform=None) -> DataFrame:
     return df if platform is None else df.filter(F.col("platform") == platform)
 
 
+def _without_rejects(df: DataFrame, fails, reason: str) -> DataFrame:
+    """Write the rows that fail, with their reason, to a store of their own; return the others."""
+    fails = F.coalesce(fails, F.lit(False))
+    store = Store(df.sparkSession, new_run_folder(df.sparkSession, f"rejects-{reason}"))
+    store.commit(appends={"extraction_rejects": df.filter(fails).withColumn("reason", F.lit(reason))})
+    return df.filter(~fails)
+
+
 def clean_location(spark: SparkSession, folder: str) -> DataFrame:
     """OLX city and county cleaned; both NULL when either is blank."""
     city, county = fx.clean_location(F.col("city_text"), F.col("county_text"))
@@ -156,7 +176,7 @@ def classify_breadcrumbs(spark: SparkSession, folder: str) -> DataFrame:
 
 def pivot_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """OLX attribute lines pivoted to columns; rows with an unreadable area line are quarantined."""
-    df = _fields(spark, folder, fx.OLX).filter(~fx.olx_area_unreadable(F.col("attribute_lines")))
+    df = _without_rejects(_fields(spark, folder, fx.OLX), fx.olx_area_unreadable(F.col("attribute_lines")), "area")
     cb = fx.classify_breadcrumbs(F.col("crumbs"))
     pv = fx.pivot_attributes(F.col("attribute_lines"), F.col("rooms_line"), cb["property_type"])
     return df.select("field_id", *[pv[c].alias(c) for c in ("area", "floor", "build_period", "layout", "rooms")])
@@ -164,7 +184,7 @@ def pivot_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 def breadcrumb_location(spark: SparkSession, folder: str) -> DataFrame:
     """imobiliare.ro type, county and city by breadcrumb position; 2-3 crumbs quarantined."""
-    df = _fields(spark, folder, fx.IMOBILIARE).filter(~fx.breadcrumbs_fail(F.col("crumbs")))
+    df = _without_rejects(_fields(spark, folder, fx.IMOBILIARE), fx.breadcrumbs_fail(F.col("crumbs")), "breadcrumbs")
     bc = fx.breadcrumb_location(F.col("crumbs"))
     return df.select("field_id", bc["property_type"].alias("property_type"), bc["county"].alias("county"), bc["city"].alias("city"))
 
@@ -229,9 +249,20 @@ def stamp_records(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
 
 
 def quarantine_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Records that fail their portal's extraction, with the first reason."""
-    df = _fields(spark, folder).withColumn("reason", fx.quarantine_reason(_fields(spark, folder)))
-    return df.filter(F.col("reason").isNotNull()).select("field_id", "platform", "reason")
+    """Records that fail their portal's extraction, with the first reason; the others are landed."""
+    good, bad = fx.records_from_fields(_fields_with_feed(spark, folder), None)
+    store = Store(spark, new_run_folder(spark, "extraction"))
+    lx.land_into_store(store, as_batches(good), _t(spark, folder, "feeds"), counts=False, also={"extraction_rejects": bad})
+    return store.table("extraction_rejects").select("field_id", "platform", "reason")
+
+
+def as_batches(records: DataFrame) -> DataFrame:
+    """Extracted listing records, shaped like delivered listing batches."""
+    return records.select(
+        F.col("field_id").alias("record_id"), "feed_id", "platform", "url", "county", "city", "area", "floor",
+        "build_period", "build_year", "layout", "rooms", "price", "transaction_type", "property_type", "seen_on",
+        "image_urls", F.lit(None).cast("timestamp_ntz").alias("landed_at"),
+    )
 
 
 def records_from_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,9 +274,9 @@ def records_from_fields(spark: SparkSession, folder: str) -> DataFrame:
 # -- landing ---------------------------------------------------------------------------------
 
 
-def landed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The landing table over all listing batches (first writer wins per fingerprint)."""
-    return lx.land_rows(_t(spark, folder, "listing_batches"), _t(spark, folder, "feeds"))
+def landed_rows(spark: SparkSession, folder: str, columns: list[str] = LANDING_COLUMNS) -> DataFrame:
+    """The landing table over all listing batches (first writer wins per fingerprint), or some of its columns."""
+    return lx.land_rows(_t(spark, folder, "listing_batches"), _t(spark, folder, "feeds"), columns)
 
 
 def land_listing_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,7 +288,7 @@ def land_listing_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_rows(spark: SparkSession, folder: str, day=SPLIT_LOAD_DAY) -> DataFrame:
     """Landed rows still pending after normalizing everything seen before ``day``."""
-    landed = landed_rows(spark, folder)
+    landed = landed_rows(spark, folder, ["seen_on", "price"])
     return landed.filter(F.col("seen_on") >= F.lit(hx.as_date(day))).select("raw_id", "seen_on", "price")
 
 
@@ -275,9 +306,9 @@ def mark_processed(spark: SparkSession, folder: str, day=SPLIT_LOAD_DAY) -> Data
 # -- normalization -----------------------------------------------------------------------------
 
 
-def normalized_batch(spark: SparkSession, folder: str) -> DataFrame:
+def normalized_batch(spark: SparkSession, folder: str, columns: list[str] = LANDING_COLUMNS) -> DataFrame:
     """Canonical values and keys of every landed row (no state written)."""
-    return nx.with_keys(nx.canonical_batch(landed_rows(spark, folder)))
+    return nx.with_keys(nx.canonical_batch(landed_rows(spark, folder, columns)))
 
 
 def _split_store(spark, folder, purpose) -> Store:
@@ -302,7 +333,7 @@ def upsert_localities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _dimension(spark, folder, table, key) -> DataFrame:
-    return nx.dimension_rows(normalized_batch(spark, folder), table).select("name", key)
+    return nx.dimension_rows(normalized_batch(spark, folder, WITHOUT_IMAGES), table).select("name", key)
 
 
 def upsert_build_periods(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,7 +364,7 @@ def load_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def seed_history(spark: SparkSession, folder: str) -> DataFrame:
     """The opening activ row of every loaded listing."""
-    return nx.seed_rows(nx.fact_rows(normalized_batch(spark, folder))).select(
+    return nx.seed_rows(nx.fact_rows(normalized_batch(spark, folder, WITHOUT_IMAGES))).select(
         "raw_id", "version", "status", "price", "valid_from", "valid_to"
     )
 
@@ -346,11 +377,10 @@ def explode_images(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Surrogate keys of counties, localities and listings from their natural keys."""
-    b = normalized_batch(spark, folder)
-    counties = b.select(F.lit("county").alias("entity"), F.col("county_name").alias("natural_key"))
-    localities = b.select(F.lit("locality").alias("entity"), natural_key("county_name", "locality_name").alias("natural_key"))
-    listings = b.select(F.lit("listing").alias("entity"), F.col("raw_id").alias("natural_key"))
-    keys = counties.unionByName(localities).unionByName(listings).filter(F.col("natural_key").isNotNull()).distinct()
+    natural = {"county": F.col("county_name"), "locality": natural_key("county_name", "locality_name"), "listing": F.col("raw_id")}
+    each = F.explode(F.array(*[F.struct(F.lit(e).alias("entity"), k.alias("natural_key")) for e, k in natural.items()]))
+    keys = normalized_batch(spark, folder, WITHOUT_IMAGES).select(each.alias("k")).select("k.*")
+    keys = keys.filter(F.col("natural_key").isNotNull()).distinct()
     return keys.withColumn("id", key64("natural_key"))
 
 
@@ -391,7 +421,7 @@ def _listing_inputs(landed: DataFrame) -> DataFrame:
 
 def replay(spark: SparkSession, folder: str, before=None, seen_until=None) -> DataFrame:
     """History replayed from observations (optionally only those before a day, listings seen until a day)."""
-    landed = landed_rows(spark, folder)
+    landed = landed_rows(spark, folder, HISTORY_INPUTS)
     if seen_until is not None:
         landed = landed.filter(F.col("seen_on") <= F.lit(hx.as_date(seen_until)))
     obs = _t(spark, folder, "observations")
@@ -415,10 +445,18 @@ def listing_state_as_of(spark: SparkSession, folder: str, t=DEFAULT_AS_OF) -> Da
     return hx.state_as_of(replay(spark, folder), t)
 
 
+def names_and_history(spark: SparkSession, folder: str, columns: list[str] = WITHOUT_IMAGES) -> tuple[DataFrame, DataFrame]:
+    """Canonical values and price history of every listing, both from one landing choice."""
+    landed = landed_rows(spark, folder, columns)
+    history = hx.replay_history(_listing_inputs(landed), hx.daily_observations(_t(spark, folder, "observations")))
+    return nx.with_keys(nx.canonical_batch(landed)), history
+
+
 def active_listings_by_segment(spark: SparkSession, folder: str, t=DEFAULT_AS_OF) -> DataFrame:
     """Active listings and their mean price per county, class and transaction type on a day."""
-    state = hx.state_as_of(replay(spark, folder), t).filter(F.col("status") == ACTIVE)
-    names = normalized_batch(spark, folder).select(
+    batch, history = names_and_history(spark, folder)
+    state = hx.state_as_of(history, t).filter(F.col("status") == ACTIVE)
+    names = batch.select(
         "raw_id", F.col("county_name").alias("county"), F.col("property_class").alias("property_type"), "transaction_type"
     )
     return (
@@ -447,8 +485,9 @@ def price_movements(spark: SparkSession, folder: str) -> DataFrame:
 
 def days_on_market(spark: SparkSession, folder: str) -> DataFrame:
     """Days from publication until found gone, per county."""
-    gone = replay(spark, folder).filter(F.col("status") == INACTIVE).select("raw_id", "valid_to")
-    names = normalized_batch(spark, folder).select("raw_id", F.col("county_name").alias("county"), "published_on")
+    batch, history = names_and_history(spark, folder)
+    gone = history.filter(F.col("status") == INACTIVE).select("raw_id", "valid_to")
+    names = batch.select("raw_id", F.col("county_name").alias("county"), "published_on")
     days = gone.join(names, "raw_id").select("county", F.datediff("valid_to", "published_on").alias("days"))
     return days.groupBy("county").agg(
         F.count("*").alias("n_gone"), F.avg(F.col("days").cast("double")).alias("avg_days"), F.max("days").cast("int").alias("max_days")
@@ -457,7 +496,7 @@ def days_on_market(spark: SparkSession, folder: str) -> DataFrame:
 
 def _watch_state(spark, folder, day):
     """(listings seen until day, history replayed from observations before day)."""
-    landed = landed_rows(spark, folder).filter(F.col("seen_on") <= F.lit(hx.as_date(day)))
+    landed = landed_rows(spark, folder, HISTORY_INPUTS).filter(F.col("seen_on") <= F.lit(hx.as_date(day)))
     listings = _listing_inputs(landed)
     obs = _t(spark, folder, "observations")
     hist = hx.replay_history(listings, hx.daily_observations(obs.filter(F.col("observed_on") < F.lit(hx.as_date(day)))))
@@ -517,7 +556,7 @@ def reopen_missing_history(spark: SparkSession, folder: str, day=DEFAULT_CHECK_D
     The state keeps the seed row only of listings published on an odd day of the month,
     so the others have no history row to begin with.
     """
-    landed = landed_rows(spark, folder).filter(F.col("seen_on") <= F.lit(hx.as_date(day)))
+    landed = landed_rows(spark, folder, HISTORY_INPUTS).filter(F.col("seen_on") <= F.lit(hx.as_date(day)))
     listings = _listing_inputs(landed)
     seeds = listings.filter(F.dayofmonth("published_on") % 2 == 1).select(
         "raw_id", F.lit(1).alias("version"), "price", F.lit(ACTIVE).alias("status"),
@@ -535,17 +574,13 @@ def reopen_missing_history(spark: SparkSession, folder: str, day=DEFAULT_CHECK_D
 
 
 def refresh_prices_daily(spark: SparkSession, folder: str, day=DEFAULT_CHECK_DAY) -> DataFrame:
-    """History after applying one day's results to freshly seeded listings."""
-    landed = landed_rows(spark, folder).filter(F.col("seen_on") <= F.lit(hx.as_date(day)))
-    listings = _listing_inputs(landed)
-    seeds = listings.select(
-        "raw_id", F.lit(1).alias("version"), "price", F.lit(ACTIVE).alias("status"),
-        F.col("published_on").alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
-    )
-    obs = _t(spark, folder, "observations")
-    attached = hx.attach_observations(hx.watchlist(listings, seeds), hx.day_results(obs, day), hx.fact_prices(listings, seeds))
-    changed, added = hx.apply_day(seeds, attached, day)
-    return hx.merge_day(seeds, changed, added)
+    """History after one day's results were applied to the stored history and prices of freshly loaded listings."""
+    store = Store(spark, new_run_folder(spark, "refresh"))
+    seen = _t(spark, folder, "listing_batches").filter(F.col("seen_on") <= F.lit(hx.as_date(day)))
+    lx.land_into_store(store, seen, _t(spark, folder, "feeds"), counts=False)
+    nx.normalize_store(store)
+    rx.refresh_store(store, hx.day_results(_t(spark, folder, "observations"), day), day)
+    return audit.store_history(store).select(*HISTORY_COLUMNS)
 
 
 def stale_watchlist(spark: SparkSession, folder: str, day=DEFAULT_STALE_DAY) -> DataFrame:
@@ -625,26 +660,55 @@ def listing_view_from(batch: DataFrame, history: DataFrame) -> DataFrame:
 
 def listing_view(spark: SparkSession, folder: str) -> DataFrame:
     """Listings with dimension names, source row, current history state and images."""
-    return listing_view_from(normalized_batch(spark, folder), replay(spark, folder)).drop("area", "published_on")
+    return listing_view_from(*names_and_history(spark, folder, LANDING_COLUMNS)).drop("area", "published_on")
+
+
+def _prices_per_sqm(spark, folder) -> DataFrame:
+    """Current price per square metre of every listing with an area and a transaction type."""
+    batch, history = names_and_history(spark, folder)
+    last = hx.latest_rows(history).select("raw_id", F.col("price").alias("current_price"), "status")
+    rows = batch.filter((F.col("area") > 0) & F.col("transaction_type").isNotNull()).join(last, "raw_id", "left")
+    return rows.select(
+        "raw_id", F.col("county_name").alias("county"), F.col("locality_name").alias("locality"),
+        F.col("property_class").alias("property_type"), "transaction_type", "status", "published_on",
+        (F.coalesce("current_price", "price").cast("double") / F.col("area")).alias("per_sqm"),
+    )
+
+
+def price_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each active listing's price per square metre stands among comparable ones: bargain or overpriced."""
+    rows = _prices_per_sqm(spark, folder).filter((F.col("status") == ACTIVE) & F.col("property_type").isNotNull())
+    alike = ["county", "locality", "property_type", "transaction_type"]
+    shares = rpt.share_below(rows, alike, "per_sqm")
+    return rows.join(shares, [*alike, "per_sqm"]).select("raw_id", "per_sqm", F.col("n").alias("n_comparable"), F.col("share").alias("share_cheaper"))
+
+
+def market_flow_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How many listings were on the market, came, left and changed price, per segment and month."""
+    batch, history = names_and_history(spark, folder)
+    return rpt.market_flow(batch.select("raw_id", F.col("county_name").alias("county"), "transaction_type", "published_on"), history)
+
+
+def relisted_flats(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings that were found gone and whose flat was advertised again later under a new url."""
+    landed = landed_rows(spark, folder, HISTORY_INPUTS)
+    history = hx.replay_history(_listing_inputs(landed), hx.daily_observations(_t(spark, folder, "observations")))
+    gone = history.filter(F.col("status") == INACTIVE).select("raw_id", F.col("valid_to").alias("gone_on"))
+    gone = gone.join(landed.select("raw_id", F.col("url").alias("old_url")), "raw_id")
+    records = _t(spark, folder, "listing_batches").unionByName(_t(spark, folder, "repost_batches"), allowMissingColumns=True)
+    valid = lx.landing_reason(records).filter("valid").select(fingerprint_key().alias("raw_id"), "url", "seen_on")
+    return rpt.relisted(gone, valid)
 
 
 def locality_price_per_sqm(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median current price per square metre by locality and transaction type."""
-    view = listing_view_from(normalized_batch(spark, folder), replay(spark, folder))
-    rows = view.filter((F.col("area") > 0) & F.col("transaction_type").isNotNull()).withColumn(
-        "per_sqm", F.col("price").cast("double") / F.col("area")
-    )
-    med = rpt.exact_median(rows, ["county", "locality", "transaction_type"], "per_sqm")
+    med = rpt.exact_median(_prices_per_sqm(spark, folder), ["county", "locality", "transaction_type"], "per_sqm")
     return med.select("county", "locality", "transaction_type", "n", F.col("median").alias("median_per_sqm"))
 
 
 def price_per_sqm_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median current price per square metre per county, publication month and transaction type."""
-    view = listing_view_from(normalized_batch(spark, folder), replay(spark, folder))
-    rows = view.filter((F.col("area") > 0) & F.col("transaction_type").isNotNull()).select(
-        "county", F.date_format("published_on", "yyyy-MM").alias("month"), "transaction_type",
-        (F.col("price").cast("double") / F.col("area")).alias("per_sqm"),
-    )
+    rows = _prices_per_sqm(spark, folder).withColumn("month", F.date_format("published_on", "yyyy-MM"))
     med = rpt.exact_median(rows, ["county", "month", "transaction_type"], "per_sqm")
     return med.select("county", "month", "transaction_type", "n", F.col("median").alias("median_per_sqm"))
 
@@ -660,7 +724,7 @@ def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     total = batches.agg(F.count("*").alias("n")).select(F.lit("batch").alias("stage"), F.lit("rows").alias("metric"), "n")
     checked = lx.validation_reason(_records(spark, folder))
     v = checked.agg(F.count(F.when(F.col("valid"), True)).alias("valid"), F.count(F.when(~F.col("valid"), True)).alias("invalid"))
-    landed = landed_rows(spark, folder).agg(F.count("*").alias("inserted"))
+    landed = landed_rows(spark, folder, []).agg(F.count("*").alias("inserted"))
     h = replay(spark, folder).agg(
         F.count(F.when(F.col("status") == CHANGED, True)).alias("changed"),
         F.count(F.when(F.col("status") == INACTIVE, True)).alias("deactivated"),
@@ -695,6 +759,8 @@ def delete_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the removal requests to a normalized store; rows removed and left per table."""
     store = normalize_store_from(spark, folder)
     result = audit.apply_removals(store, _t(spark, folder, "removals"))
+    # Listings left without their locality show up in the audit kept beside the tables.
+    store.commit(replaces={"key_audit": audit.check_keys(audit.store_tables(store))})
     rows = [(t, removed, remaining) for t, (removed, remaining) in result.items()]
     return spark.createDataFrame(rows, "table_name string, removed bigint, remaining bigint")
 
@@ -719,12 +785,14 @@ def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _page_fields(spark, folder, kind, platform=None) -> DataFrame:
-    """Field texts of the stored pages of one kind; only the chosen platform's pages are parsed."""
+def _page_fields(spark, folder, kind, platform=None, until=None) -> DataFrame:
+    """Field texts of the stored pages of one kind; only the chosen platform's pages, fetched by a day, are parsed."""
     pages = _pages(spark, folder).filter((F.col("kind") == kind) & F.col("html").isNotNull())
     if platform:
         pages = pages.filter(F.col("platform") == platform)
     pages = pages.withColumn("fetched_on", F.to_date("fetched_at"))
+    if until is not None:
+        pages = pages.filter(F.col("fetched_on") <= F.lit(hx.as_date(until)))
     keep = ["feed_id", "kind", "url", "final_url", "fetch_error", "fetched_on", "platform", "origin", "transaction_type", "property_type"]
     return html.extract_page_fields(pages, keep)
 
@@ -750,9 +818,9 @@ def select_fields(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _detail_fields_as_listing_fields(spark, folder, platform=None) -> DataFrame:
+def _detail_fields_as_listing_fields(spark, folder, platform=None, until=None) -> DataFrame:
     """Detail-page fields shaped like extracted listing fields, keyed by snapshot_id."""
-    f = _page_fields(spark, folder, "detail", platform)
+    f = _page_fields(spark, folder, "detail", platform, until)
     return f.select(
         F.col("snapshot_id").alias("field_id"), "feed_id", "platform", "url", F.col("fetched_on").alias("scraped_on"),
         "crumbs", "attribute_lines", "rooms_line", "city_text", "county_text", "address", "area_texts", "detail_cells",
@@ -762,9 +830,9 @@ def _detail_fields_as_listing_fields(spark, folder, platform=None) -> DataFrame:
     )
 
 
-def page_records(spark: SparkSession, folder: str, platform: str | None = None) -> tuple[DataFrame, DataFrame]:
+def page_records(spark: SparkSession, folder: str, platform: str | None = None, until=None) -> tuple[DataFrame, DataFrame]:
     """(listing records, quarantined pages) extracted from every stored detail page."""
-    fields = _detail_fields_as_listing_fields(spark, folder, platform)
+    fields = _detail_fields_as_listing_fields(spark, folder, platform, until)
     good, bad = fx.records_from_fields(fields.filter(F.col("parse_error").isNull()), None)
     broken = fields.filter(F.col("parse_error").isNotNull()).select("field_id", "platform", "url", F.col("parse_error").alias("reason"))
     return good, bad.unionByName(broken)

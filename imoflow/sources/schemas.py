@@ -46,6 +46,12 @@ OBSERVATIONS = _schema(
     ("obs_id", L), ("url", S), ("observed_on", D), ("price", L), ("reason", S), ("checked_at", TS),
 )
 
+REPOST_BATCHES = _schema(
+    ("repost_id", L), ("feed_id", I), ("platform", S), ("url", S), ("county", S), ("city", S), ("area", I), ("floor", S),
+    ("build_period", S), ("rooms", S), ("transaction_type", S), ("property_type", S), ("price", L), ("seen_on", D),
+    ("landed_at", TS),
+)
+
 REMOVALS = _schema(("removal_id", L), ("kind", S), ("url", S), ("county", S), ("requested_at", TS))
 
 INPUTS = {
@@ -55,6 +61,7 @@ INPUTS = {
     "listing_fields": LISTING_FIELDS,
     "observations": OBSERVATIONS,
     "removals": REMOVALS,
+    "repost_batches": REPOST_BATCHES,
 }
 
 # The landing table: one row per fingerprint, written once and then only re-flagged.
