@@ -157,7 +157,7 @@ def ingest_pages_to_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Landing table built from the stored pages of all feeds; pages that fail are kept with their reason."""
     store = Store(spark, new_run_folder(spark, "pages"))
     good, bad = jobs.page_records(spark, folder)
-    lx.land_into_store(store, jobs.as_batches(good), read_table(spark, folder, "feeds"), counts=False, also={"extraction_rejects": bad})
+    lx.land_into_store(store, jobs.keep_extracted(store, good, bad), read_table(spark, folder, "feeds"), counts=False)
     return store.table("raw_listings")
 
 
@@ -170,7 +170,7 @@ def run_once(store: Store, spark: SparkSession, folder: str, run_date) -> dict:
     good, bad = jobs.page_records(spark, folder, until=day)
     delivered = read_table(spark, folder, "listing_batches").filter(F.col("seen_on") <= F.lit(day))
     feeds = read_table(spark, folder, "feeds")
-    lx.land_into_store(store, delivered.unionByName(jobs.as_batches(good)), feeds, counts=False, also={"extraction_rejects": bad})
+    lx.land_into_store(store, delivered.unionByName(jobs.keep_extracted(store, good, bad)), feeds, counts=False)
     nx.normalize_store(store)
     pages = jobs.page_observations(spark, folder).filter(F.col("observed_on") == F.lit(day))
     pages = pages.groupBy("url").agg(F.max_by("price", "snapshot_id").alias("observed_price"))

@@ -252,13 +252,17 @@ def quarantine_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Records that fail their portal's extraction, with the first reason; the others are landed."""
     good, bad = fx.records_from_fields(_fields_with_feed(spark, folder), None)
     store = Store(spark, new_run_folder(spark, "extraction"))
-    lx.land_into_store(store, as_batches(good), _t(spark, folder, "feeds"), counts=False, also={"extraction_rejects": bad})
+    lx.land_into_store(store, keep_extracted(store, good, bad), _t(spark, folder, "feeds"), counts=False)
     return store.table("extraction_rejects").select("field_id", "platform", "reason")
 
 
-def as_batches(records: DataFrame) -> DataFrame:
-    """Extracted listing records, shaped like delivered listing batches."""
-    return records.select(
+def keep_extracted(store: Store, good: DataFrame, bad: DataFrame) -> DataFrame:
+    """Commit extracted records, and rejects with their reason; return the records shaped like listing batches.
+
+    Landing reads the written records, so they aren't extracted again for each of its tables.
+    """
+    store.commit(appends={"extracted": good, "extraction_rejects": bad})
+    return store.last_segment("extracted").select(
         F.col("field_id").alias("record_id"), "feed_id", "platform", "url", "county", "city", "area", "floor",
         "build_period", "build_year", "layout", "rooms", "price", "transaction_type", "property_type", "seen_on",
         "image_urls", F.lit(None).cast("timestamp_ntz").alias("landed_at"),
