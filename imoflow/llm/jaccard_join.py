@@ -4,7 +4,7 @@ The hashes of a set are dealt to buckets and each bucket keeps the XOR of its ow
 of two sets holds changes one bucket, so the number of buckets that differ is at most the size of the
 symmetric difference. A similarity bounds that difference by the sizes of the sets: with one bucket more
 than the bound, linked sets agree in a whole bucket. Sets are sketched per band of sizes, meet on equal
-buckets and are then compared in full.
+buckets and are then compared in full. A few buckets more than that let each set leave out its most frequent ones.
 
 Equal sets are one class from the start, and a class is compared first with the smallest member of each
 bucket it is in. Only buckets whose members still lie in different components need more comparisons. Sets
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from imoflow.llm.common import SLOTS, components, saved, slot_filter
@@ -26,6 +26,7 @@ from imoflow.llm.words import Words, byte_set, grams, mix, slices, words
 
 _WORD = byte_set("spaced")
 PARITY_BITS = 1024
+SPARE = 8  # one more bucket for each so many that may differ
 
 
 def parity(shingles: np.ndarray) -> np.ndarray:
@@ -72,28 +73,34 @@ class Bands:
                 return least
         return 1
 
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """Hashes of the buckets that a set is joined on, in its own band and those of smaller partners."""
-        size, found = len(shingles), [np.zeros(0, np.uint64)]
+    def keys(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the buckets that a set is joined on, in its own band and those of smaller partners.
+
+        Linked sets agree in spare + 1 buckets. So if both leave out the first ``spare`` of an order that all
+        sets share, they still meet. Nearly empty buckets, which agree by chance, come first and are left out
+        here, then the most frequent. Returns the hashes, and for each band how many there are, followed by how
+        many of the frequent ones may still go.
+        """
+        size, found, runs = len(shingles), [np.zeros(0, np.uint64)], []
         if not size:
-            return found[0]
+            return found[0], np.zeros(0, np.uint64)
         last = self.band(size)
         for band in range(self.band(max(1, -(-size * self.percent // 100))), last + 1):
             differ = self.differing(band)
             if differ:  # else only equal sets are linked
-                spare = differ // 8
+                spare = differ // SPARE
                 n = differ + 1 + spare
                 edges = np.searchsorted(shingles, np.arange(n, dtype=np.uint64) * np.uint64(2**64 // n))
                 counts = np.diff(edges, append=size)
                 value = np.zeros(n, np.uint64)
                 full = counts > 0
                 value[full] = np.bitwise_xor.reduceat(shingles, edges[full])
-                # Nearly empty buckets agree by chance. Linked sets agree in spare + 1 buckets, so up to
-                # spare of them may go; equal buckets are equally full, so both sets drop the same ones.
-                light = counts < self.lightest(band, n, spare)
-                chosen = ~light if light.sum() <= spare else np.ones(n, bool)
-                found.append(mix(value[chosen] + (np.flatnonzero(chosen) + (band << 40)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
-        return np.concatenate(found)
+                value = mix(value + (np.arange(n) + (band << 40)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+                order = np.lexsort((value, counts))
+                light = min(spare, int((counts < self.lightest(band, n, spare)).sum()))
+                found.append(value[order[light:]])
+                runs += [n - light, spare - light]
+        return np.concatenate(found), np.array(runs, np.uint64)
 
 
 def _lists(values: list[np.ndarray]) -> pa.Array:
@@ -119,31 +126,35 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
             sets = shingle_sets(words(batch["text"], _WORD), shingle)
             total = [np.bitwise_xor.reduce(s) if len(s) else np.uint64(0) for s in sets]
             spread = [mix(s.copy()).sum(dtype=np.uint64) for s in sets]
-            columns = [batch["id"], pa.array([len(s) for s in sets], pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (total, spread)), _lists([bands.keys(s) for s in sets]), _lists([parity(s) for s in sets])]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "d1", "d2", "keys", "bits"])
+            keys, runs = zip(*map(bands.keys, sets))
+            columns = [batch["id"], pa.array([len(s) for s in sets], pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (total, spread)), _lists(keys), _lists(runs), _lists([parity(s) for s in sets])]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "d1", "d2", "keys", "runs", "bits"])
 
-    sketched = saved(texts.mapInArrow(sketch, f"id {id_type}, n bigint, d1 bigint, d2 bigint, keys array<bigint>, bits array<bigint>"), "sketches")
-    classes = saved(sketched.where("n > 0").groupBy("d1", "d2", "n").agg(F.min("id").alias("id"), F.first("keys").alias("keys"), F.first("bits").alias("bits")), "classes")
+    sketched = saved(texts.mapInArrow(sketch, f"id {id_type}, n bigint, d1 bigint, d2 bigint, keys array<bigint>, runs array<bigint>, bits array<bigint>"), "sketches")
+    classes = saved(sketched.where("n > 0").groupBy("d1", "d2", "n").agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("keys", "runs", "bits"))), "classes")
     keyed = classes.where("id is not null")
-    shared = keyed.select("id", F.explode("keys").alias("key")).groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("other"))
-    shared = saved(shared.where("leader < other").select("key", "leader"), "shared-keys")
+    shared = keyed.select("id", F.explode("keys").alias("key")).groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("other"), F.count("*").alias("holders"))
+    shared = saved(shared.where("leader < other").select("key", "leader", "holders"), "shared-keys")
     known = slot_filter(shared, "key")
 
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch["keys"].flatten().to_numpy()
+            keys, runs = batch["keys"].flatten().to_numpy(), batch["runs"].flatten().to_numpy()
             rows = np.repeat(np.arange(batch.num_rows), batch["keys"].value_lengths().to_numpy())
+            run = np.repeat(np.arange(len(runs) // 2), runs[::2])
             kept = known[keys & (SLOTS - 1)]
-            rows = pa.array(rows[kept])
-            yield pa.RecordBatch.from_arrays([batch["id"].take(rows), batch["n"].take(rows), pa.array(keys[kept])], ["id", "n", "key"])
+            rows, run = pa.array(rows[kept]), run[kept]
+            yield pa.RecordBatch.from_arrays([batch["id"].take(rows), batch["d1"].take(rows), pa.array(run), pa.array(runs[1::2][run]), pa.array(keys[kept])], ["id", "d1", "run", "spare", "key"])
 
-    members = keyed.select("id", "n", "keys").mapInArrow(filtered, f"id {id_type}, n bigint, key bigint").join(shared, "key")
-    members = saved(members, "members")
+    members = keyed.select("id", "d1", "keys", "runs").mapInArrow(filtered, f"id {id_type}, d1 bigint, run bigint, spare bigint, key bigint").join(shared, "key")
+    frequent = Window.partitionBy("id", "d1", "run").orderBy(F.desc("holders"), "key")
+    members = saved(members.withColumn("place", F.row_number().over(frequent)).where("place > spare").select("id", "key", "leader"), "members")
 
     def possible(x: str, y: str) -> Column:
         """Whether sizes and parity bits of the sides x and y of a join leave room for a link."""
         n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
-        differing = F.aggregate(F.zip_with(f"{x}.bits", f"{y}.bits", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, d: total + d)
+        # Written out place by place, so that Spark compiles it: it runs for every two sets that meet.
+        differing = sum((F.bit_count(F.col(f"{x}.bits")[i].bitwiseXOR(F.col(f"{y}.bits")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
         return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differing * (100 + percent) <= (n + m) * (100 - percent))
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -169,10 +180,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     first = linked(led.select(F.col("p.leader").alias("a"), F.col("p.id").alias("b")))
     groups = components(first).withColumnRenamed("node", "id")
     placed = saved(members.where("id != leader").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")), "placed")
-    split = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
-    split = placed.join(split, "key", "left_semi").join(sides, "id")
-    x, y = split.alias("x"), split.alias("y")
-    near = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & possible("x", "y")
+    # Members of one component need no comparison, so those of a bucket's largest one only meet the others.
+    split = placed.groupBy("key", "component").count().groupBy("key").agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
+    split = placed.join(split.where("parts > 1").select("key", F.col("largest.component").alias("largest")), "key").join(sides, "id")
+    x, y = split.where("component != largest").alias("x"), split.alias("y")
+    apart = (F.col("y.component") == F.col("y.largest")) | (F.col("x.component") < F.col("y.component"))
+    near = (F.col("x.key") == F.col("y.key")) & apart & possible("x", "y")
     second = linked(x.join(y, near).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
     groups = components(first.union(second)).withColumnRenamed("node", "id")
     labelled = classes.select("d1", "d2", "n", "id").join(groups, "id", "left").select("d1", "d2", "n", F.col("id").alias("class_id"), F.coalesce("component", "id").alias("component_id"))
