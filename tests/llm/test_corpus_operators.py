@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,6 +154,22 @@ def test_nearest_vectors_match_a_full_search(spark):
     assert nearest.nearest(few.where("false"), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_are_found_among_many_lists(spark):
+    # Noise outweighs the groups here, so neighbours are spread over most of the 40 lists.
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((20_000, 64)) + 0.1 * rng.standard_normal((10, 64))[rng.integers(0, 10, 20_000)]
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(20_000), "embedding": list(vectors)}))
+    found = nearest.nearest(table, F.col("vec_id") % 100 == 0).toPandas()
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    hits = 0
+    for q, own in found.groupby("query_id"):
+        score = unit @ unit[q]
+        score[q] = -2
+        hits += len(set(np.argsort(-score)[:5]) & set(own["vec_id"]))
+        assert np.allclose(own.sort_values("rank")["score"], score[own.sort_values("rank")["vec_id"]])
+    assert len(found) == 1000 and hits > 0.9 * 1000
+
+
 def test_language_model_counts_exactly_and_knows_copies(docs, texts):
     words = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), ""]
     counts = Counter(w for i, t in enumerate(texts) if i % 7 for w in words(t))
