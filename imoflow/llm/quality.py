@@ -1,6 +1,6 @@
 """Quality selection by importance resampling.
 
-Two generative models over hashed n-grams, of texts labelled good and of all labelled texts, give each document a
+Two generative models over hashed n-grams, of texts labelled good and of all texts, give each document a
 weight: how much likelier good texts are to hold what it holds. Documents are then sampled by their
 weights with the Gumbel top-k trick, without replacement and in one pass.
 
@@ -65,10 +65,13 @@ def log_ratios(every: np.ndarray, liked: np.ndarray, n_every: int, n_good: int)
 
 
 def fit_ratios(docs: DataFrame, labels: DataFrame, good: Column, most_labelled: int = MOST_LABELLED, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
-    """Log ratio of both models for each place of an n-gram; all 0 where the labels tell nothing."""
+    """Log ratio of both models for each place of an n-gram; all 0 where the labels tell nothing.
+
+    The model of all texts counts every document, labelled or not.
+    """
     known = labels.select(F.col(id_col).alias("id"), good.alias("good")).where("id is not null and good is not null")
     known = known.orderBy(F.xxhash64("id"), "id", "good").limit(most_labelled).groupBy("id").agg(F.min("good").alias("good"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id").select("good", "text")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id", "left").select("good", "text")
     counted = texts.mapInArrow(_count, "place bigint, every bigint, good bigint").groupBy("place").agg(F.sum("every").alias("every"), F.sum("good").alias("good")).toArrow()
     place, every, liked = (counted[c].to_numpy() for c in ("place", "every", "good"))
     n_every, n_good = every[place == PLACES].sum(), liked[place == PLACES].sum()

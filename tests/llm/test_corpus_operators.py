@@ -217,6 +217,15 @@ def test_quality_keeps_clean_words_that_begin_like_bad_ones(spark):
     assert {i for i in range(1000) if i % 50 == 1} <= kept and len([i for i in kept if i % 5 == 0]) < 5
 
 
+def test_quality_rejects_junk_that_no_label_covers(spark):
+    # Made-up texts: a kind of advert fills a fifth of the table, and none of it is labelled.
+    rows = [(i, f"{t} casino" if i % 5 == 0 else t) for i, t in enumerate(made_up(1000, seed=10))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = table.where("doc_id % 5 in (1, 2)").select("doc_id", F.lit(1).alias("quality"))
+    kept = {r["doc_id"] for r in quality.resample(table, labels, F.col("quality") == 1).where("kept").collect()}
+    assert len([i for i in kept if i % 5 == 0]) < 5 and len([i for i in kept if i % 5]) > 790
+
+
 def test_page_text_is_the_article(spark):
     page = '<html><head><title>t</title></head><body><nav><a>Menu {0}</a></nav><div class="cookie-notice">We &amp; you</div><div id="c"><article><h1>Head {0}</h1><p>First&nbsp;part<br>of <b>{0}</b><p>Same words</article><div class="comments"><p>Reader {0}</p></div></div><footer>Foot {0}'
     rows = [(i, f"http://h{i % 2}.example/{i}", page.format(i)) for i in range(20)] + [(20, None, None), (21, "http://h0.example/x", ""), (22, "http://h1.example/y", "<p>" * 3000 + "deep &lt;b&gt;")]
