@@ -77,3 +77,14 @@ def test_relisted(spark):
     records = [("a", "u1", 1), ("a", "n2", 9), ("a", "n1", 9), ("a", "n0", 12), ("b", "u9", 4), ("b", "u9", 8), ("b", None, 9), ("c", "u3", 1), ("c", "u3", 8)]
     records = spark.createDataFrame([(r, u, day(d)) for r, u, d in records * 2], "raw_id string, url string, seen_on date")
     assert rows_of(reports.relisted(gone, records)) == [("a", "u1", "n1", day(5), day(9), 4)]
+
+
+def test_repeated_checks_of_a_url_are_gathered_once(spark):
+    # A made-up url that is checked every second; its price changes twice, and one result arrives late.
+    start, day = dt.datetime(2024, 1, 2), dt.date(2024, 1, 2)
+    results = [("u", day, 90 if i < 2000 else None if i == 4000 else 80, start + dt.timedelta(seconds=i), f"o{i:05}") for i in range(5000)]
+    results.insert(3000, ("u", dt.date(2024, 1, 1), 70, start + dt.timedelta(seconds=2999.5), "late"))
+    given = spark.createDataFrame(results, "url string, observed_on date, price bigint, checked_at timestamp, obs_id string")
+    gathered = rx.gather_results(given).first()["_results"]
+    assert [r["price"] for r in gathered] == [90, 80, 70, 80, None, 80]
+    assert [r["obs_id"] for r in gathered] == ["o00000", "o02000", "late", "o03000", "o04000", "o04001"]
