@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imoflow.llm import contamination, html_text, jaccard_join, language_model, nearest, packing, quality, repeats, token_counts, url_filter
+from imoflow.llm import contamination, html_text, jaccard_join, language_model, nearest, packing, quality, ranked_search, repeats, source_mix, token_counts, url_filter
 from imoflow.llm.common import tokenizer_file
 
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
@@ -69,3 +69,14 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page, as plain text."""
     return html_text.extract_text(table(spark, folder, "pages"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that score highest for each benchmark item."""
+    return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=20)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of 1.5 times the corpus takes from each document, by weight of its source."""
+    mixed = source_mix.plan_mix(table(spark, folder, "documents"), weights=(5, 2, 1), share=1.5, most=2)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
