@@ -5,20 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is ever shipped whole to every executor.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the side's row count against a bound.
-
-    Over the bound the plain frame is returned, so the join shuffles (or AQE converts it
-    at run time from measured sizes). Call it on stored or cheaply counted frames only.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def first_by(df: DataFrame, keys: list[str], order: list, value_cols: list[str]) -> DataFrame:
     """One row per key: the row with the smallest ``order`` tuple.
 

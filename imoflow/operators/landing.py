@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from imoflow.functions.keys import fingerprint
 from imoflow.functions.text import is_blank
-from imoflow.operators.common import broadcast_if_small, first_by
+from imoflow.operators.common import first_by
 from imoflow.sources.schemas import LANDING_COLUMNS, LANDING_MAX_LENGTH, LANDING_NOT_NULL
 from imoflow.sources.store import Store
 
@@ -61,7 +61,7 @@ def schema_violations(checked: DataFrame) -> DataFrame:
 
 def with_feed_rank(batches: DataFrame, feeds: DataFrame) -> DataFrame:
     """Tag each delivered row with the rank of its feed (lower wins a duplicate)."""
-    ranks = broadcast_if_small(feeds.select("feed_id", "feed_rank"))
+    ranks = feeds.select("feed_id", "feed_rank")
     return batches.join(ranks, "feed_id", "left")
 
 
@@ -69,7 +69,7 @@ def keyed_valid_rows(batches: DataFrame, feeds: DataFrame) -> tuple[DataFrame, D
     """(valid rows keyed by fingerprint with feed rank, rejected rows with their reason)."""
     checked = landing_reason(with_feed_rank(batches, feeds))
     good = checked.filter("valid").withColumn("raw_id", fingerprint())
-    bad = checked.filter(~F.col("valid")).select("record_id", "feed_id", "platform", "url", "seen_on", "reason")
+    bad = checked.filter(~F.col("valid")).select("record_id", "feed_id", "platform", "url", "seen_on", "landed_at", "reason")
     return good, bad
 
 
@@ -99,6 +99,11 @@ def new_landing_rows(candidates: DataFrame, landed: DataFrame) -> DataFrame:
     return candidates.join(landed.select("raw_id"), "raw_id", "left_anti")
 
 
+def new_rejects(rejects: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rejected rows that are not kept yet."""
+    return rejects.join(stored.select("record_id"), "record_id", "left_anti").select(rejects.columns)
+
+
 def land_into_store(store: Store, batches: DataFrame, feeds: DataFrame, meta: dict | None = None, counts: bool = True) -> dict:
     """Validate, key and append only unseen fingerprints to the store's landing table.
 
@@ -109,6 +114,8 @@ def land_into_store(store: Store, batches: DataFrame, feeds: DataFrame, meta: di
     good, bad = keyed_valid_rows(batches, feeds)
     chosen = choose_landing_rows(good)
     new_rows = new_landing_rows(chosen, store.table("raw_listings")) if store.has("raw_listings") else chosen
+    if store.has("landing_rejects"):
+        bad = new_rejects(bad, store.table("landing_rejects"))
     store.commit(appends={"raw_listings": new_rows, "landing_rejects": bad}, meta=meta)
     if not counts:
         return {}
@@ -124,5 +131,5 @@ def land_into_store(store: Store, batches: DataFrame, feeds: DataFrame, meta: di
         "duplicate": totals["valid"] - inserted,
     }
     # Kept with the store so each landing's counts can be read back later.
-    store.publish({}, meta={"last_landing_counts": result})
+    store.commit(meta={"last_landing_counts": result})
     return result

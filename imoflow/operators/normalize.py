@@ -7,12 +7,11 @@ shuffle and no broadcast is needed to load the fact, and split or repeated loads
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from imoflow.functions.keys import key64, natural_key
 from imoflow.functions.text import canonical_place, classify_property, ground_floor_to_zero
-from imoflow.operators.common import broadcast_if_small
 from imoflow.sources.schemas import ACTIVE, IMAGE_URL_MAX_LENGTH
 from imoflow.sources.store import Store
 
@@ -35,12 +34,12 @@ def pending_rows(landed: DataFrame) -> DataFrame:
     return landed.filter(~F.col("processed"))
 
 
-def canonical_batch(rows: DataFrame) -> DataFrame:
-    """The landed rows with every normalized value computed once."""
+def canonical_batch(rows: DataFrame, keep: list[str] = []) -> DataFrame:
+    """The landed rows with every normalized value computed once, and the columns to ``keep``."""
     county = canonical_place("county")
     city = canonical_place("city")
     return rows.select(
-        *[c for c in ("raw_id", "url", "platform", "rooms", "image_urls") if c in rows.columns],
+        *[c for c in ("raw_id", "record_id", "url", "platform", "rooms", "image_urls", *keep) if c in rows.columns],
         county.alias("county_name"),
         city.alias("locality_name"),
         classify_property("property_type").alias("property_class"),
@@ -78,11 +77,22 @@ def dimension_rows(batch: DataFrame, table: str) -> DataFrame:
     return batch.filter(F.col(src).isNotNull()).select(F.col(src).alias("name")).distinct().withColumn(key, key64("name"))
 
 
+def dimension_names() -> Column:
+    """Names that a keyed row uses, of all dimensions: dimension, id, parent_id (a locality's county) and name."""
+
+    def entry(dimension: str, key: str, name: str, parent: str = "cast(null as bigint)") -> str:
+        return f"struct('{dimension}' as dimension, {key} as id, {parent} as parent_id, {name} as name)"
+
+    entries = [entry("counties", "county_id", "county_name"), entry("localities", "locality_id", "locality_name", "county_id")]
+    entries += [entry(table, key, name) for table, (name, key) in DIMENSIONS.items()]
+    return F.expr(f"filter(array({', '.join(entries)}), x -> x.name is not null)")
+
+
 def unseen(new: DataFrame, existing: DataFrame | None, keys: list[str]) -> DataFrame:
     """Rows of ``new`` whose key is not in ``existing``: existing rows never change."""
     if existing is None:
         return new
-    return new.join(broadcast_if_small(existing.select(*keys)), keys, "left_anti")
+    return new.join(existing.select(*keys), keys, "left_anti")
 
 
 def fact_rows(keyed: DataFrame) -> DataFrame:

@@ -1,14 +1,10 @@
-"""Runs that build state step by step: day-by-day landing, the daily refresh loop, page
-ingestion and the full run. Each step commits to a store, so a stopped run resumes at the
-first step that did not commit and a repeated step changes nothing.
-"""
+"""Runs over everything stored so far: page ingestion, and the full run for one date."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imoflow.functions.keys import key64
 from imoflow.operators import history as hx
 from imoflow.operators import landing as lx
 from imoflow.operators import normalize as nx
@@ -21,138 +17,6 @@ from imoflow.sources.store import Store
 from imoflow.sources.tables import read_table
 
 
-def distinct_days(df: DataFrame, column: str) -> list:
-    """The distinct calendar days of a column, ascending (at most a few thousand values)."""
-    return [r[0] for r in df.select(column).filter(F.col(column).isNotNull()).distinct().orderBy(column).collect()]
-
-
-def land_day_by_day(store: Store, batches: DataFrame, feeds: DataFrame, stop_after: int | None = None) -> int:
-    """Land each seen_on day in ascending order, with one committed landing state per day.
-
-    Because the earliest seen_on wins a fingerprint, landing days in order inserts each
-    fingerprint on its first day. So the choice for every day with rows not landed yet is
-    computed in one pass, written once partitioned by day, and then each day is committed in
-    order by its own manifest (no Spark job per day). What is new is told by the stored
-    fingerprints and rejected records, not by a date: a stopped run goes on with the days it
-    left, and rows that arrive late for an earlier day still land.
-    Returns the number of days committed by this call.
-    """
-    good, bad = lx.keyed_valid_rows(batches, feeds)
-    chosen = lx.choose_landing_rows(good)
-    if store.has("raw_listings"):
-        chosen = lx.new_landing_rows(chosen, store.table("raw_listings"))
-    if store.has("landing_rejects"):
-        bad = bad.join(store.table("landing_rejects").select("record_id"), "record_id", "left_anti").select(bad.columns)
-    day_col = F.date_format("seen_on", "yyyy-MM-dd")
-    seg, ddl = store.stage("raw_listings", chosen.withColumn("_day", day_col), "_day")
-    rseg, rddl = store.stage("landing_rejects", bad.withColumn("_day", day_col), "_day")
-    have = set(store.staged_partitions(seg, "_day"))
-    have_rejects = set(store.staged_partitions(rseg, "_day"))
-    days = sorted(have | have_rejects)[:stop_after]
-    for key in days:
-        added = {
-            "raw_listings": ([f"{seg}/_day={key}"] if key in have else [], ddl),
-            "landing_rejects": ([f"{rseg}/_day={key}"] if key in have_rejects else [], rddl),
-        }
-        store.publish(added)
-    return len(days)
-
-
-def land_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing table built one seen_on day at a time."""
-    store = Store(spark, new_run_folder(spark, "incremental"))
-    land_day_by_day(store, read_table(spark, folder, "listing_batches"), read_table(spark, folder, "feeds"))
-    return store.table("raw_listings").select("raw_id", "record_id", "price", "seen_on", "platform", "url")
-
-
-LOOP_STATE = ["listing_id", "raw_id", "url", "version", "price", "status", "valid_from", "valid_to"]
-
-
-# Observation days applied per commit of the daily loop (1 commits after every day).
-DAYS_PER_COMMIT = 14
-
-
-def run_daily_loop(
-    store: Store,
-    batches: DataFrame,
-    feeds: DataFrame,
-    observations: DataFrame,
-    stop_after: int | None = None,
-    days_per_commit: int = DAYS_PER_COMMIT,
-) -> int:
-    """Run the daily refresh for every observation day not yet committed, in day order.
-
-    Before day D, rows seen up to D that are not landed yet are landed and seeded activ at
-    their price from their publication day; then D's results are applied. Days are committed
-    in blocks of ``days_per_commit``: within a block every listing's daily results are folded
-    in day order with the same transition rules, which is exactly applying the days one after
-    another, and one commit then holds the block's landing rows, its closed history rows and
-    the rewritten latest-row table (which carries each listing's url, so a block reads one
-    small table instead of re-joining the landing history). A stopped run resumes at the
-    first day not committed. Returns the number of days run by this call.
-    """
-    done = store.meta.get("refreshed_through")
-    days = [d for d in distinct_days(observations, "observed_on") if done is None or d.isoformat() > done]
-    if stop_after is not None:
-        days = days[:stop_after]
-    if not days:
-        return 0
-    # First-writer-wins by earliest seen_on, so the landing day of every fingerprint not landed
-    # yet is known up front; the choice is written once per run, partitioned by day, and published
-    # as days commit. Rows that arrive late for a day already run land with the next block.
-    chosen = lx.land_rows(batches, feeds).withColumn("processed", F.lit(True))
-    if store.has("raw_listings"):
-        chosen = lx.new_landing_rows(chosen, store.table("raw_listings"))
-    seg, ddl = store.stage("raw_listings", chosen.withColumn("_day", F.date_format("seen_on", "yyyy-MM-dd")), "_day")
-    waiting = sorted(store.staged_partitions(seg, "_day"))
-    stage_df = store.spark.read.parquet(f"{store.root}/{seg}")
-    daily = hx.daily_observations(observations)
-    for i in range(0, len(days), max(1, days_per_commit)):
-        block = days[i : i + max(1, days_per_commit)]
-        key = block[-1].isoformat()
-        new_days, waiting = [k for k in waiting if k <= key], [k for k in waiting if k > key]
-        new_rows = stage_df.filter(F.col("_day").isin(new_days)).drop("_day")
-        facts = nx.fact_rows(nx.with_keys(nx.canonical_batch(new_rows)))
-        seeds = nx.seed_rows(facts).join(new_rows.select("raw_id", "url"), "raw_id").select(*LOOP_STATE)
-        state = store.table("history_open").select(*LOOP_STATE).unionByName(seeds) if store.has("history_open") else seeds
-        watched = state.filter(F.col("url").isNotNull() & (F.col("status") == "activ")).select("raw_id", "url")
-        results = daily.filter(F.col("observed_on").isin(block)).join(watched, "url").select(
-            "raw_id", "observed_on", "price", "checked_at", "obs_id"
-        )
-        closed, latest = rx.step_results(state.select(*HISTORY_COLUMNS), results, rx.DAY_ORDER)
-        urls = state.select("raw_id", "url")
-        new_open = state.join(latest.select("raw_id"), "raw_id", "left_anti").select(*LOOP_STATE).unionByName(
-            latest.join(urls, "raw_id").withColumn("listing_id", key64("raw_id")).select(*LOOP_STATE)
-        )
-        store.commit(
-            appends={"history_closed": rx._stored(closed)},
-            replaces={"history_open": new_open},
-            meta={"refreshed_through": key},
-            staged={"raw_listings": ([f"{seg}/_day={k}" for k in new_days], ddl)},
-        )
-    return len(days)
-
-
-def daily_refresh_loop(spark: SparkSession, folder: str) -> DataFrame:
-    """History after running the daily refresh for every observation day in order."""
-    store = Store(spark, new_run_folder(spark, "daily"))
-    run_daily_loop(
-        store,
-        read_table(spark, folder, "listing_batches"),
-        read_table(spark, folder, "feeds"),
-        read_table(spark, folder, "observations"),
-    )
-    return loop_history(store)
-
-
-def loop_history(store: Store) -> DataFrame:
-    """Every history row of a daily-loop store."""
-    out = store.table("history_open").select(*HISTORY_COLUMNS)
-    if store.has("history_closed"):
-        out = store.table("history_closed").select(*HISTORY_COLUMNS).unionByName(out)
-    return out
-
-
 def ingest_pages_to_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Landing table built from the stored pages of all feeds; pages that fail are kept with their reason."""
     store = Store(spark, new_run_folder(spark, "pages"))

@@ -22,7 +22,6 @@ from imoflow.operators import landing as lx
 from imoflow.operators import normalize as nx
 from imoflow.operators import reports as rpt
 from imoflow.operators import audit
-from imoflow.operators.common import broadcast_if_small
 from imoflow.session import new_run_folder
 from imoflow.operators import refresh as rx
 from imoflow.sources.schemas import ACTIVE, CHANGED, HISTORY_COLUMNS, INACTIVE, LANDING_COLUMNS
@@ -235,7 +234,7 @@ def _fields_with_feed(spark, folder) -> DataFrame:
         F.col("transaction_type").alias("feed_transaction_type"),
         F.col("property_type").alias("feed_property_type"),
     )
-    return _fields(spark, folder).join(broadcast_if_small(feeds), "feed_id", "left")
+    return _fields(spark, folder).join(feeds, "feed_id", "left")
 
 
 def stamp_records(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
@@ -399,11 +398,11 @@ def normalize_store_from(spark: SparkSession, folder: str) -> Store:
 def store_listings(store: Store) -> DataFrame:
     """The fact with its dimension names joined back (dimensions broadcast after a size check)."""
     f = store.table("listings")
-    loc = broadcast_if_small(store.table("localities").select("locality_id", F.col("county").alias("county"), F.col("name").alias("locality")))
+    loc = store.table("localities").select("locality_id", F.col("county").alias("county"), F.col("name").alias("locality"))
     out = f.join(loc, "locality_id", "left")
     for table, (src, key) in nx.DIMENSIONS.items():
         alias = {"property_class": "property_type", "layout": "layout_name"}.get(src, src)
-        out = out.join(broadcast_if_small(store.table(table).select(key, F.col("name").alias(alias))), key, "left")
+        out = out.join(store.table(table).select(key, F.col("name").alias(alias)), key, "left")
     return out
 
 
@@ -779,7 +778,7 @@ def _pages(spark, folder) -> DataFrame:
     feeds = _t(spark, folder, "feeds").select(
         "feed_id", "platform", "feed_rank", "origin", "transaction_type", "property_type"
     )
-    return _t(spark, folder, "page_snapshots").join(broadcast_if_small(feeds), "feed_id", "left")
+    return _t(spark, folder, "page_snapshots").join(feeds, "feed_id", "left")
 
 
 def scan_pages(spark: SparkSession, folder: str) -> DataFrame:

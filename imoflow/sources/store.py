@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -123,84 +124,49 @@ class Store:
         entry = self.manifest()["tables"][name]
         return self.spark.read.schema(entry["schema"]).parquet(f"{self.root}/{entry['segments'][-1]}")
 
-    def stage(self, name: str, df: DataFrame, partition_by: str | None = None) -> tuple[str, str]:
-        """Write a frame to a fresh, not yet published segment folder; returns (segment, schema)."""
-        seg = f"{name}/seg-staged-{uuid.uuid4().hex[:16]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(f"{self.root}/{seg}")
-        data_fields = [f for f in df.schema.fields if f.name != partition_by]
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_fields)
-        return seg, ddl
-
-    def staged_partitions(self, seg: str, column: str) -> list[str]:
-        """Values of the partition folders a staged, partitioned segment holds."""
-        prefix = f"{column}="
-        return sorted(n[len(prefix):] for n in list_names(self.spark, f"{self.root}/{seg}") if n.startswith(prefix))
-
-    def publish(self, added: dict[str, tuple[list[str], str]], meta: dict | None = None) -> int:
-        """Publish a manifest that appends already written segments (no Spark job)."""
-        current = self.manifest()
-        version = current["version"] + 1
-        tables = {k: dict(v) for k, v in current["tables"].items()}
-        for name, (segs, ddl) in added.items():
-            old = tables.get(name, {"segments": []})["segments"]
-            tables[name] = {"segments": old + list(segs), "schema": ddl}
-        new_meta = dict(current.get("meta", {}))
-        new_meta.update(meta or {})
-        doc = {"version": version, "tables": tables, "meta": new_meta}
-        write_text(self.spark, f"{self.root}/{MANIFEST_DIR}/{version:012d}.json", json.dumps(doc))
-        self._cached = doc
-        return version
-
     # -- commits ---------------------------------------------------------------------------
-    def commit(
-        self,
-        appends: dict | None = None,
-        replaces: dict | None = None,
-        meta: dict | None = None,
-        rewrites: dict | None = None,
-        staged: dict | None = None,
-    ) -> int:
+    def commit(self, appends: dict | None = None, replaces: dict | None = None, meta: dict | None = None, rewrites: dict | None = None) -> int:
         """Write appended and replaced tables to fresh segments, then publish one manifest.
 
         Nothing a reader sees changes until the manifest is renamed into place, so either
         all of the commit's tables change or none does. ``rewrites`` maps a table to
         ``(old_segments, frame)``: those segments are swapped for one new segment holding the frame.
         ``meta`` is a dict, or a function of the new table entries returning one.
-        ``staged`` maps a table to ``(segments, schema)`` already written with ``stage``.
+        The tables are written side by side, as each is a Spark job of its own.
         """
         current = self.manifest()
         version = current["version"] + 1
         tables = {k: dict(v) for k, v in current["tables"].items()}
         token = uuid.uuid4().hex[:12]
-        for kind, frames in (("append", appends or {}), ("replace", replaces or {})):
-            for name, df in frames.items():
-                if kind == "append" and name in tables and tables[name].get("columns"):
-                    df = df.select(*tables[name]["columns"])
-                seg = f"{name}/seg-{version:012d}-{token}"
-                df.write.mode("errorifexists").parquet(f"{self.root}/{seg}")
-                ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-                cols = df.columns
-                if kind == "append" and name in tables:
-                    tables[name] = {"segments": tables[name]["segments"] + [seg], "schema": ddl, "columns": cols}
-                else:
-                    tables[name] = {"segments": [seg], "schema": ddl, "columns": cols}
+        # (table, its segments that stay, name of the new one, frame)
+        changes = [(name, self.segments(name), "", df) for name, df in (appends or {}).items()]
+        changes += [(name, [], "", df) for name, df in (replaces or {}).items()]
         for name, (old, df) in (rewrites or {}).items():
-            if name in tables and tables[name].get("columns"):
+            changes.append((name, [s for s in self.segments(name) if s not in set(old)], "-rw", df))
+
+        def write(change: tuple) -> dict:
+            name, kept, suffix, df = change
+            if kept and tables[name].get("columns"):
                 df = df.select(*tables[name]["columns"])
-            seg = f"{name}/seg-{version:012d}-{token}-rw"
-            df.write.mode("errorifexists").parquet(f"{self.root}/{seg}")
+            segment = f"{name}/seg-{version:012d}-{token}{suffix}"
+            df.write.mode("errorifexists").parquet(f"{self.root}/{segment}")
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-            kept = [s for s in tables.get(name, {"segments": []})["segments"] if s not in set(old)]
-            tables[name] = {"segments": kept + [seg], "schema": ddl, "columns": df.columns}
-        for name, (segs, ddl) in (staged or {}).items():
-            old = tables.get(name, {"segments": []})["segments"]
-            tables[name] = {"segments": old + list(segs), "schema": ddl}
+            return {"segments": [*kept, segment], "schema": ddl, "columns": df.columns}
+
+        if changes:
+            with ThreadPoolExecutor(min(len(changes), 8)) as pool:
+                for (name, *_), entry in zip(changes, pool.map(write, changes)):
+                    tables[name] = entry
         new_meta = dict(current.get("meta", {}))
         new_meta.update((meta(tables) if callable(meta) else meta) or {})
         doc = {"version": version, "tables": tables, "meta": new_meta}
         write_text(self.spark, f"{self.root}/{MANIFEST_DIR}/{version:012d}.json", json.dumps(doc))
         self._cached = doc
         return version
+
+    def fold(self) -> list[str]:
+        """Fold every table of several segments into one, in one commit; returns the tables folded. No row changes."""
+        names = [n for n, t in self.manifest()["tables"].items() if len(t["segments"]) > 1]
+        if names:
+            self.commit(rewrites={n: (self.segments(n), self.table(n)) for n in names})
+        return names
