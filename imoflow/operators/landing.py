@@ -104,6 +104,31 @@ def new_rejects(rejects: DataFrame, stored: DataFrame) -> DataFrame:
     return rejects.join(stored.select("record_id"), "record_id", "left_anti").select(rejects.columns)
 
 
+# Arrival decides first in a stream; among records that arrived together the choice is that of ``choose_landing_rows``.
+ARRIVAL_ORDER = ["landed_at", "seen_on", "feed_rank", "url is null", "url", "record_id"]
+
+
+def first_arrivals(keyed: DataFrame) -> DataFrame:
+    """The record of each fingerprint that arrived first, with its landed_at and feed_rank."""
+    columns = [c for c in LANDING_COLUMNS if c not in ("raw_id", "processed")] + ["landed_at", "feed_rank"]
+    return first_by(keyed, ["raw_id"], [F.expr(c) for c in ARRIVAL_ORDER], columns)
+
+
+def land_arrivals(store: Store, batch: DataFrame, feeds: DataFrame, meta: dict | None = None) -> None:
+    """Append what a micro-batch brings to the table ``arrivals``; rejected rows are kept with their reason.
+
+    A stored record is never changed. One is added only for a new fingerprint, or if files were read out of order and it
+    arrived before the one stored; ``first_arrivals`` of the table gives the landing table either way.
+    """
+    good, bad = keyed_valid_rows(batch, feeds)
+    new, order = first_arrivals(good), F.struct(*[F.expr(c) for c in ARRIVAL_ORDER])
+    if store.has("arrivals"):
+        stored = store.table("arrivals").groupBy("raw_id").agg(F.min(order).alias("_first"))
+        new = new.join(stored, "raw_id", "left").filter(F.col("_first").isNull() | (order < F.col("_first"))).drop("_first")
+        bad = new_rejects(bad, store.table("landing_rejects"))
+    store.commit(appends={"arrivals": new, "landing_rejects": bad}, meta=meta)
+
+
 def land_into_store(store: Store, batches: DataFrame, feeds: DataFrame, meta: dict | None = None, counts: bool = True) -> dict:
     """Validate, key and append only unseen fingerprints to the store's landing table.
 

@@ -146,6 +146,12 @@ def daily_run_on_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return store.table("listings").select("raw_id", "record_id", "landed_price", "price", ls.status().alias("status"), "checked_on")
 
 
+def seed_listings(store: Store, batches: DataFrame, feeds: DataFrame) -> None:
+    """Land and normalize everything delivered, each listing with its first version."""
+    good, _ = ls.prepared_records(batches, feeds)
+    store.commit(replaces={"listings": ls.chosen_records(good, None).select("record.listing.*")})
+
+
 def correct_late_results(store: Store, observations: DataFrame, stop_after: int | None = None) -> int:
     """Bring the results of each day on which some were checked; log what they change about days before.
 
@@ -165,8 +171,7 @@ def correct_late_results(store: Store, observations: DataFrame, stop_after: int
 def late_result_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Which listings' past each day's results had to rewrite, with the first day and price that changed."""
     store = Store(spark, new_run_folder(spark, "corrections"))
-    good, _ = ls.prepared_records(read_table(spark, folder, "listing_batches"), read_table(spark, folder, "feeds"))
-    store.commit(replaces={"listings": ls.chosen_records(good, None).select("record.listing.*")})
+    seed_listings(store, read_table(spark, folder, "listing_batches"), read_table(spark, folder, "feeds"))
     correct_late_results(store, read_table(spark, folder, "observations"))
     return store.table("corrections")
 

@@ -17,6 +17,7 @@ from imoflow.functions import text
 from imoflow.functions.keys import fingerprint as fingerprint_key
 from imoflow.functions.keys import key64, natural_key
 from imoflow.operators import fields as fx
+from imoflow.operators import identity, rejects
 from imoflow.operators import history as hx
 from imoflow.operators import landing as lx
 from imoflow.operators import normalize as nx
@@ -26,6 +27,7 @@ from imoflow.session import new_run_folder
 from imoflow.operators import refresh as rx
 from imoflow.sources.schemas import ACTIVE, CHANGED, HISTORY_COLUMNS, INACTIVE, LANDING_COLUMNS
 from imoflow.sources import html
+from imoflow.sources import selectors as sel
 from imoflow.sources.store import Store
 from imoflow.sources.tables import read_table
 
@@ -282,6 +284,41 @@ def landed_rows(spark: SparkSession, folder: str, columns: list[str] = LANDING_C
     return lx.land_rows(_t(spark, folder, "listing_batches"), _t(spark, folder, "feeds"), columns)
 
 
+def _advertised(spark, folder) -> DataFrame:
+    """Valid records of first and repeated ads, keyed by fingerprint."""
+    ads = _t(spark, folder, "listing_batches").unionByName(_t(spark, folder, "repost_batches").drop("repost_id"), allowMissingColumns=True)
+    return lx.keyed_valid_rows(ads, _t(spark, folder, "feeds"))[0]
+
+
+def flat_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints grouped by flat, so that respelled, corrected and reposted ads count once."""
+    return identity.flats(_advertised(spark, folder))
+
+
+def portal_price_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Flats advertised at different prices on different portals."""
+    records = _advertised(spark, folder)
+    return identity.portal_price_gap(records, identity.flats(records))
+
+
+def reject_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page, extracted record and delivered record that was rejected, and when its listing came through after all.
+
+    The rejects are written beside the delivered records that were accepted, which go on to landing.
+    """
+    good, bad = lx.keyed_valid_rows(_records(spark, folder), _t(spark, folder, "feeds"))
+    _, failed = fx.records_from_fields(_fields_with_feed(spark, folder), None)
+    extracted = failed.select("field_id", "reason").join(_t(spark, folder, "listing_fields"), "field_id")
+    reason = F.when(F.col("reason").startswith("too_long"), "too_long").otherwise(F.col("reason"))
+    entry = lambda source, key, why, day: [F.lit(source).alias("source"), F.col(key).alias("source_id"), "url", why.alias("reason"), F.col(day).alias("rejected_on")]
+    found = rejects.rejected_pages(_t(spark, folder, "page_snapshots"))
+    found = found.unionByName(extracted.select(*entry("listing_fields", "field_id", F.col("reason"), "scraped_on")))
+    found = found.unionByName(bad.select(*entry("listing_batches", "record_id", reason, "seen_on"))).dropDuplicates(["source", "source_id"])
+    store = Store(spark, new_run_folder(spark, "register"))
+    store.commit(appends={"rejects": found, "accepted": good})
+    return rejects.with_recovery(store.table("rejects"), store.table("accepted"))
+
+
 def land_listing_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Land all batches into a fresh store and return its landing table."""
     store = Store(spark, new_run_folder(spark, "landing"))
@@ -808,17 +845,14 @@ def discover_links(spark: SparkSession, folder: str) -> DataFrame:
     ).distinct()
 
 
-def select_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """Every selector-matched text of every detail page, one row per (page, field, position)."""
-    f = _page_fields(spark, folder, "detail")
-    lists = ["crumbs", "attribute_lines", "area_texts", "detail_cells", "amenities", "image_srcs"]
-    scalars = ["rooms_line", "city_text", "county_text", "address", "description", "price_text"]
-    entries = [F.struct(F.lit(n).alias("field"), F.coalesce(F.col(n), F.array().cast("array<string>")).alias("values")) for n in lists]
-    entries += [F.struct(F.lit(n).alias("field"), F.when(F.col(n).isNotNull(), F.array(F.col(n))).otherwise(F.array().cast("array<string>")).alias("values")) for n in scalars]
-    long = f.select("snapshot_id", "platform", F.explode(F.array(*entries)).alias("e"))
-    return long.select("snapshot_id", "platform", "e.field", F.posexplode("e.values").alias("position", "value")).select(
-        "snapshot_id", "platform", "field", F.col("position").cast("int").alias("position"), "value"
-    )
+def select_fields(spark: SparkSession, folder: str, selectors: DataFrame | None = None) -> DataFrame:
+    """Everything that the portals' selectors find on stored pages of all kinds, one row per (page, field, position)."""
+    return sel.select_fields(_pages(spark, folder), selectors or sel.selector_table(spark))
+
+
+def selector_coverage(spark: SparkSession, folder: str, selectors: DataFrame | None = None) -> DataFrame:
+    """On how many detail pages of each month each watched selector still finds its field."""
+    return sel.coverage(_pages(spark, folder).filter("kind = 'detail'"), selectors or sel.selector_table(spark, sel.WATCHED))
 
 
 def _detail_fields_as_listing_fields(spark, folder, platform=None, until=None) -> DataFrame:

@@ -5,7 +5,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from imoflow.operators import history as hx
-from imoflow.operators import refresh as rx
 
 D = dt.date
 
@@ -64,22 +63,10 @@ def test_transition_table(spark):
     }
 
 
-def test_step_results_order(spark):
-    last = spark.createDataFrame([("r", 1, 100, "activ", D(2024, 1, 1), None)], "raw_id string, version int, price bigint, status string, valid_from date, valid_to date")
-    res = spark.createDataFrame(
-        [("r", D(2024, 1, 3), 90, dt.datetime(2024, 1, 3, 1), 1), ("r", D(2024, 1, 2), 80, dt.datetime(2024, 1, 4, 1), 2), ("r", D(2024, 1, 5), None, dt.datetime(2024, 1, 5, 1), 3)],
-        "raw_id string, observed_on date, price bigint, checked_at timestamp, obs_id long",
-    )
-    closed, latest = rx.step_results(last, res, rx.ARRIVAL_ORDER)
-    # The day-2 result arrives after day 3 opened a version, so it is ignored.
-    assert [tuple(r) for r in closed.collect()] == [("r", 1, 100, "modificat", D(2024, 1, 1), D(2024, 1, 3))]
-    assert [tuple(r) for r in latest.collect()] == [("r", 2, 90, "inactiv", D(2024, 1, 3), D(2024, 1, 5))]
-
-
 def test_loop_equals_replay(spark, small):
-    from imoflow.plans import incremental, jobs
+    from imoflow.plans import daily, jobs
 
-    loop = set(tuple(r) for r in incremental.daily_refresh_loop(spark, small).collect())
+    loop = set(tuple(r) for r in daily.daily_refresh_loop(spark, small).collect())
     last_day = jobs._t(spark, small, "observations").agg(F.max("observed_on")).first()[0]
     seen = jobs.landed_rows(spark, small).filter(F.col("seen_on") <= F.lit(last_day)).select("raw_id")
     replay = set(tuple(r) for r in jobs.replay_history(spark, small).join(seen, "raw_id", "left_semi").collect())
@@ -93,21 +80,3 @@ def test_loop_equals_replay(spark, small):
         assert sum(r[3] == "activ" for r in rows) <= 1
         for a, b in zip(rows, rows[1:]):
             assert a[5] == b[4] and a[3] == "modificat"
-
-
-def test_loop_restart(spark, small):
-    from imoflow.plans import incremental
-    from imoflow.session import new_run_folder
-    from imoflow.sources.store import Store
-    from imoflow.sources.tables import read_table
-
-    b, f, o = (read_table(spark, small, n) for n in ("listing_batches", "feeds", "observations"))
-    once = Store(spark, new_run_folder(spark, "loop-once"))
-    incremental.run_daily_loop(once, b, f, o, days_per_commit=30)
-    split = Store(spark, new_run_folder(spark, "loop-split"))
-    assert incremental.run_daily_loop(split, b, f, o, stop_after=20, days_per_commit=7) == 20
-    incremental.run_daily_loop(split, b, f, o, days_per_commit=30)
-    assert incremental.run_daily_loop(split, b, f, o) == 0
-    a = set(tuple(r) for r in incremental.loop_history(once).collect())
-    c = set(tuple(r) for r in incremental.loop_history(split).collect())
-    assert a == c

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from imoflow.operators import landing as lx
 from imoflow.operators import normalize as nx
-from imoflow.plans import incremental, jobs
+from imoflow.plans import daily, jobs
 from imoflow.session import new_run_folder
 from imoflow.sources.schemas import LISTING_BATCHES
 from imoflow.sources.store import Store
@@ -56,9 +56,9 @@ def test_incremental_equals_one_run(spark, small):
     one = set(tuple(r) for r in jobs.land_listing_batches(spark, small).select("raw_id", "record_id", "price", "seen_on", "platform", "url").collect())
     b, f = read_table(spark, small, "listing_batches"), read_table(spark, small, "feeds")
     store = Store(spark, new_run_folder(spark, "t-inc"))
-    assert incremental.land_day_by_day(store, b, f, stop_after=40) == 40
-    incremental.land_day_by_day(store, b, f)
-    assert incremental.land_day_by_day(store, b, f) == 0
+    assert daily.land_day_by_day(store, b, f, stop_after=40) == 40
+    daily.land_day_by_day(store, b, f)
+    assert daily.land_day_by_day(store, b, f) == 0
     got = set(tuple(r) for r in store.table("raw_listings").select("raw_id", "record_id", "price", "seen_on", "platform", "url").collect())
     assert got == one
 
@@ -84,14 +84,14 @@ def test_runs_on_a_growing_table_lose_no_listing(spark, small, tmp_path):
     first = batches.filter("landed_at < '2024-03-01'")
     wanted = {r["raw_id"] for r in lx.land_rows(batches, feeds).select("raw_id").collect()}
     store = Store(spark, str(tmp_path / "landing"))
-    incremental.land_day_by_day(store, first, feeds)
-    incremental.land_day_by_day(store, batches, feeds)
+    daily.land_day_by_day(store, first, feeds)
+    daily.land_day_by_day(store, batches, feeds)
     landed = [r["raw_id"] for r in store.table("raw_listings").select("raw_id").collect()]
     assert sorted(landed) == sorted(wanted)
     observations = read_table(spark, small, "observations")
     loop = Store(spark, str(tmp_path / "loop"))
-    incremental.run_daily_loop(loop, first, feeds, observations.filter("observed_on < '2024-03-01'"), days_per_commit=30)
-    incremental.run_daily_loop(loop, batches, feeds, observations, days_per_commit=30)
+    daily.run_daily_loop(loop, first, feeds, observations.filter("observed_on < '2024-03-01'"))
+    daily.run_daily_loop(loop, batches, feeds, observations)
     last = observations.agg({"observed_on": "max"}).first()[0]
     due = {r["raw_id"] for r in lx.land_rows(batches, feeds).filter(F.col("seen_on") <= F.lit(last)).select("raw_id").collect()}
-    assert due <= {r["raw_id"] for r in incremental.loop_history(loop).select("raw_id").collect()}
+    assert due <= {r["raw_id"] for r in loop.table("listings").select("raw_id").collect()}

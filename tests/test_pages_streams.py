@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from imoflow.operators import landing as lx
 from imoflow.operators import reports
 from imoflow.session import new_run_folder
 from imoflow.sources import html
@@ -94,7 +95,7 @@ def test_stream_landing_restart(spark):
         # Restart the stream after every file; each run handles only what arrived since.
         streaming.start_landing_stream(spark, f"{src}/*", feeds, store, ckpt).awaitTermination()
     store.refresh()
-    got = sorted((r.record_id, r.seen_on) for r in store.table("raw_listings").collect())
+    got = sorted((r.record_id, r.seen_on) for r in lx.first_arrivals(store.table("arrivals")).collect())
     # Record 4's fingerprint equals record 1's (same city), but it arrived later, so record 1 stays.
     assert got == [(1, d), (2, d), (3, d + dt.timedelta(days=1))]
 
@@ -136,3 +137,22 @@ def test_stream_refresh_restart(spark):
         (150, "modificat", dt.date(2024, 1, 2), dt.date(2024, 1, 4)),
         (170, "activ", dt.date(2024, 1, 4), None),
     ]
+
+
+def test_first_arrival_lands_whatever_the_files(spark):
+    rnd, d = random.Random(8), dt.date(2024, 1, 1)
+    rows = [(i, d + dt.timedelta(days=rnd.randint(0, 9)), dt.datetime(2024, 1, 1) + dt.timedelta(days=rnd.randint(0, 5))) for i in range(60)]
+    want = {}
+    for record, seen, arrived in sorted(rows, key=lambda r: (r[2], r[1], f"u{r[0]}", r[0])):
+        want.setdefault(record % 3, record)
+    feeds = spark.createDataFrame([(1, 0, "OLX", "o", "s", None, None)], "feed_id int, feed_rank int, platform string, origin string, start_url string, transaction_type string, property_type string")
+    by_arrival = sorted(rows, key=lambda r: r[2])
+    for files in ([rows], [by_arrival[i : i + 20] for i in (0, 20, 40)], [by_arrival[i : i + 20] for i in (40, 0, 20)]):
+        root = new_run_folder(spark, "t-arrivals")
+        store = Store(spark, f"{root}/store")
+        for i, part in enumerate(files):
+            _records(spark, part).coalesce(1).write.parquet(f"{root}/source/part-{i}")
+            streaming.start_landing_stream(spark, f"{root}/source/*", feeds, store, f"{root}/checkpoint").awaitTermination()
+        store.refresh()
+        got = {int(r["city"][4:]): r["record_id"] for r in lx.first_arrivals(store.table("arrivals")).collect()}
+        assert got == want
