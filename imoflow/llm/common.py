@@ -8,17 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from imoflow.session import new_run_folder
-
-
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a frame to the shared work folder and read it back.
-
-    What follows starts from files that every executor sees, so a lost executor costs no earlier step.
-    """
-    folder = new_run_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+from imoflow.operators.identity import components
+from imoflow.session import saved
 
 
 # Places in a filter of hashes: 4 MB a worker, whatever the number of hashes.
@@ -37,28 +28,6 @@ def slot_filter(df: DataFrame, column: str) -> np.ndarray:
     return there
 
 
-def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """Connected components of undirected links, as (node, component): the smallest node it reaches.
-
-    Alternates two rewirings that keep components whole: each node points its larger neighbours, then its
-    smaller ones, to the smallest it knows. Every step is a partial aggregate and a join, so a node with
-    very many links is split like any skewed key. Nodes without a link have no row.
-    """
-    edges = saved(links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("v"), F.least(a, b).alias("u")).distinct(), "links")
-    state = None
-    while True:
-        both = edges.union(edges.select("u", "v"))
-        least = both.groupBy(F.col("v").alias("n")).agg(F.min("u").alias("m")).select("n", F.least("n", "m").alias("m"))
-        larger = both.select(F.col("v").alias("n"), F.col("u").alias("w")).join(least, "n").where("w > n").select(F.col("w").alias("v"), F.col("m").alias("u")).distinct()
-        least = larger.groupBy(F.col("v").alias("n")).agg(F.min("u").alias("m"))
-        smaller = larger.withColumnRenamed("v", "n").join(least, "n").select(F.explode(F.array(F.struct(F.col("u").alias("v"), F.col("m").alias("u")), F.struct(F.col("n").alias("v"), F.col("m").alias("u")))).alias("e"))
-        edges = saved(smaller.select("e.v", "e.u").where("v != u").distinct(), "links")
-        now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(v, u))")).first()
-        if now == state:
-            return edges.select(F.col("v").alias("node"), F.col("u").alias("component")).union(edges.select("u", "u").distinct())
-        state = now
-
-
 def tokenizer_file(name: str) -> str:
     """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

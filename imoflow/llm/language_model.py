@@ -2,8 +2,8 @@
 
 Counts of words and of word pairs are kept as levels, one for each doubling, and a gram is put into the
 filter once a level. So its count is read off by probing one level after the other until a probe misses.
-The filter has a fixed size and goes to every worker. It is built in segments: each gram belongs to one,
-and a segment takes all its grams from the smallest count on that still fits.
+The filter grows with the corpus and forgets no gram, so it is kept in segments, each as large as its grams need. Texts
+are scored in parts of bounded size: the grams of a part go to the tasks that hold their segments, and their levels come back.
 
 The exact word counts stay in a table. Frequent words, of a bounded number, go to the workers; the
 others are joined.
@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from imoflow.llm.common import saved
 from imoflow.llm.words import byte_set, mix, slices, words
 
-FILTER_BITS = 1 << 28
 BITS_EACH, PROBES = 12, 4
 MOST_FREQUENT = 1 << 20
-SEGMENT_TOKENS = 2_000_000
+SEGMENT_TOKENS = 500_000
 END = np.uint64(0x5851F42D4C957F2D)
 _WORD, _PAIR, _LEVEL = byte_set("spaced"), np.uint64(0x9E3779B97F4A7C15), 0xD1B54A32D192ED03
 
@@ -71,32 +70,39 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield merged()
 
 
-def _probe(bits: np.ndarray, segment_bits: int, grams: np.ndarray, level: int) -> np.ndarray:
-    """Places of the grams' probes in the bits of their segments, for one level."""
+def _probe(n_bits: int, grams: np.ndarray, level: int) -> np.ndarray:
+    """Places of the grams' probes in a segment of ``n_bits`` (a power of two), for one level."""
     h = mix(grams + np.uint64(level * _LEVEL % 2**64))
     step = (h >> np.uint64(32)) | np.uint64(1)
-    base = (grams >> np.uint64(64 - (FILTER_BITS // segment_bits).bit_length() + 1)) * np.uint64(segment_bits) if segment_bits < FILTER_BITS else np.uint64(0)
-    return np.stack([base + ((h + np.uint64(i) * step) & np.uint64(segment_bits - 1)) for i in range(PROBES)])
+    return np.stack([(h + np.uint64(i) * step) & np.uint64(n_bits - 1) for i in range(PROBES)])
 
 
-def read_counts(bits: np.ndarray, segments: int, grams: np.ndarray) -> np.ndarray:
-    """About how often each gram was met: the middle of its level; 0 for one not in the filter."""
-    counts, left, level = np.zeros(len(grams)), np.arange(len(grams)), 0
+def read_levels(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Number of levels at which each gram is found in a segment's packed bits; 0 for one not in it."""
+    levels, left, level = np.zeros(len(grams), np.uint8), np.arange(len(grams) if len(bits) else 0), 0
     while len(left):
-        places = _probe(bits, FILTER_BITS // segments, grams[left], level)
         hit = np.ones(len(left), bool)
-        for p in places:
+        for p in _probe(8 * len(bits), grams[left], level):
             hit &= bits[p >> np.uint64(3)] >> (p & np.uint64(7)).astype(np.uint8) & 1 == 1
         left = left[hit]
-        counts[left] = 1.4 * 2**level if level else 1
         level += 1
-    return counts
+        levels[left] = level
+    return levels
 
 
-def build_filter(texts: DataFrame, n_tokens: int) -> tuple[np.ndarray, int]:
-    """Packed bits of the filter of all words and pairs in the column ``text``, and its number of segments."""
-    segments = 1 << min(18, max(3, (n_tokens // SEGMENT_TOKENS).bit_length()))
-    shift, segment_bits = np.uint64(65 - segments.bit_length()), FILTER_BITS // segments
+def about(levels: np.ndarray) -> np.ndarray:
+    """About how often grams with so many levels were met: 1, or the middle of the last doubling."""
+    return np.where(levels > 1, 0.7 * 2.0 ** levels, levels)
+
+
+def _by_segment(grams: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """For grams in order: where each segment's begin and end, and which segments have any."""
+    edges = np.searchsorted(grams >> np.uint64(65 - segments.bit_length()), np.arange(segments + 1))
+    return edges, np.flatnonzero(np.diff(edges))
+
+
+def build_filter(texts: DataFrame, segments: int) -> DataFrame:
+    """Segments (segment, bits) of the filter of all words and pairs in the column ``text``; the first bits of a gram tell its segment."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -104,8 +110,7 @@ def build_filter(texts: DataFrame, n_tokens: int) -> tuple[np.ndarray, int]:
         def parts() -> pa.RecordBatch:
             gram, n = _totals(np.concatenate(held))
             held.clear()
-            edges = np.searchsorted(gram >> shift, np.arange(segments + 1))
-            filled = np.flatnonzero(np.diff(edges))
+            edges, filled = _by_segment(gram, segments)
             n = np.minimum(n, 2**31 - 1).astype(np.int32)
             cut = lambda x: pa.array([x[edges[s] : edges[s + 1]].tobytes() for s in filled], pa.binary())
             return pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), cut(gram), cut(n)], ["segment", "grams", "counts"])
@@ -121,23 +126,16 @@ def build_filter(texts: DataFrame, n_tokens: int) -> tuple[np.ndarray, int]:
     def fill(part: pa.Table) -> pa.Table:
         gram, n = _totals(*(np.concatenate([np.frombuffer(x.as_py(), kind) for x in part[c]]) for c, kind in (("grams", np.uint64), ("counts", np.int32))))
         levels = np.floor(np.log2(n)).astype(np.int64) + 1
-        least = 1
-        while levels[levels >= least].sum() * BITS_EACH > segment_bits:
-            least += 1
-        gram, levels = gram[levels >= least], levels[levels >= least]
-        bits = np.zeros(segment_bits, bool)
+        bits = np.zeros(1 << max(3, int(levels.sum() * BITS_EACH - 1).bit_length()), bool)
         for level in range(int(levels.max(initial=0))):
-            bits[(_probe(bits, segment_bits, gram[levels > level], level) & np.uint64(segment_bits - 1)).ravel().astype(np.int64)] = True
+            bits[_probe(len(bits), gram[levels > level], level).ravel().astype(np.int64)] = True
         return pa.table({"segment": part["segment"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
-    built = texts.select("text").mapInArrow(deal, "segment int, grams binary, counts binary").groupBy("segment").applyInArrow(fill, "segment int, bits binary").toArrow()
-    bits = np.zeros((segments, segment_bits // 8), np.uint8)
-    for segment, packed in zip(built["segment"].to_pylist(), built["bits"]):
-        bits[segment] = np.frombuffer(packed.as_buffer(), np.uint8)
-    return bits.ravel(), segments
+    dealt = texts.select("text").mapInArrow(deal, "segment int, grams binary, counts binary")
+    return saved(dealt.groupBy("segment").applyInArrow(fill, "segment int, bits binary"), "filter")
 
 
-def score(docs: DataFrame, held_out: Column, pair_weight: float = 0.1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, held_out: Column, pair_weight: float = 0.1, segment_tokens: int = SEGMENT_TOKENS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score whole texts by a model of words and word pairs learnt from those not held out.
 
     Tokens are the runs between ASCII white space, with A-Z as a-z, and an end. Returns one row per input
@@ -161,30 +159,59 @@ def score(docs: DataFrame, held_out: Column, pair_weight: float = 0.1, id_col: s
     token, count = known["token"].to_numpy().view(np.uint64), known["n"].to_numpy()
     order = np.argsort(token)
     token, count = np.append(token[order], np.uint64(2**64 - 1)), np.append(count[order], 0)
-    bits, segments = build_filter(training, n_tokens)
+    segments = 1 << max(3, (n_tokens // segment_tokens).bit_length())
+    bits = build_filter(training, segments)
     total = n_tokens + 0.1 * (n_words + 1)
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            tokens, first = _tokens(batch["text"])
-            each, place = np.unique(tokens, return_inverse=True)
-            at = np.searchsorted(token, each)
-            at[at == len(token)] = 0
-            exact = (token[at] == each) & (count[at] > 0)
-            n = np.where(exact, count[at], 0.0)
-            about = n.copy()
-            about[~exact] = read_counts(bits, segments, each[~exact])
-            exact, n, about = exact[place], n[place], about[place]
-            before = np.concatenate([[about[tokens == END][0]], about[:-1]])
-            pair = np.minimum(read_counts(bits, segments, _pairs(tokens)) / np.maximum(before, 1), 1)
-            chance = (1 - pair_weight * (before > 0)) * (about + 0.1) / total + pair_weight * (before > 0) * pair
-            add = lambda x: np.add.reduceat(x, first[:-1])
-            rare = np.flatnonzero(~exact)
-            ends = np.searchsorted(rare, first).astype(np.int32)
-            columns = [pa.array(np.diff(first)), pa.array(add(exact.astype(np.int64))), pa.array(add(np.where(exact, np.log10(n + 0.1), 0.0))), pa.array(add(np.log10(chance))), pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[rare].view(np.int64)))]
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["held_out"], *columns], ["id", "held_out", "n_tokens", "known", "base", "score", "rare"])
-
-    scored = texts.mapInArrow(weigh, f"id {id_type}, held_out boolean, n_tokens bigint, known bigint, base double, score double, rare array<bigint>")
+            whole = pa.array([0, batch.num_rows], pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(whole, column) for column in batch.columns], ["ids", "held_out", "texts"])
+
+    def look_up(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Exact counts of frequent words (0 for others), which words those are, and the grams to ask the filter for, in order."""
+        at = np.searchsorted(token, tokens)
+        at[at == len(token)] = 0
+        exact = (token[at] == tokens) & (count[at] > 0)
+        return np.where(exact, count[at], 0.0), exact, np.unique(np.concatenate([tokens[~exact], _pairs(tokens)]))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in zip(batch["part"], batch["texts"]):
+                grams = look_up(_tokens(texts.values)[0])[2]
+                edges, filled = _by_segment(grams, segments)
+                cut = pa.array([grams[edges[s] : edges[s + 1]].tobytes() for s in filled], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([part.as_py()] * len(filled)), pa.array(filled.astype(np.int32)), cut], ["part", "segment", "grams"])
+
+    def answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
+        held = np.frombuffer(segment["bits"][0].as_py() if segment.num_rows else b"", np.uint8)
+        levels = [read_levels(held, np.frombuffer(g.as_py(), np.uint64)).tobytes() for g in asked["grams"]]
+        return pa.table({"part": asked["part"], "segment": asked["segment"], "levels": pa.array(levels, pa.binary())})
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, held, texts, levels in zip(*(batch[c] for c in ("ids", "held_out", "texts", "levels"))):
+                tokens, first = _tokens(texts.values)
+                n, exact, grams = look_up(tokens)
+                known = about(np.frombuffer(b"".join(levels.as_py()), np.uint8))
+                met = n.copy()
+                met[~exact] = known[np.searchsorted(grams, tokens[~exact])]
+                before = np.concatenate([[met[tokens == END][0]], met[:-1]])
+                pair = np.minimum(known[np.searchsorted(grams, _pairs(tokens))] / np.maximum(before, 1), 1)
+                chance = (1 - pair_weight * (before > 0)) * (met + 0.1) / total + pair_weight * (before > 0) * pair
+                add = lambda x: np.add.reduceat(x, first[:-1])
+                rare = np.flatnonzero(~exact)
+                ends = np.searchsorted(rare, first).astype(np.int32)
+                columns = [pa.array(np.diff(first)), pa.array(add(exact.astype(np.int64))), pa.array(add(np.where(exact, np.log10(n + 0.1), 0.0))), pa.array(add(np.log10(chance))), pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[rare].view(np.int64)))]
+                yield pa.RecordBatch.from_arrays([ids.values, held.values, *columns], ["id", "held_out", "n_tokens", "known", "base", "score", "rare"])
+
+    parts = texts.mapInArrow(pack, f"ids array<{id_type}>, held_out array<boolean>, texts array<string>")
+    parts = saved(parts.withColumn("part", F.monotonically_increasing_id()), "score-parts")
+    asked = parts.select("part", "texts").mapInArrow(ask, "part bigint, segment int, grams binary")
+    answers = asked.groupBy("segment").cogroup(bits.groupBy("segment")).applyInArrow(answer, "part bigint, segment int, levels binary")
+    # Grams are asked for in order and segments are told by their first bits, so the answers join in order of segments.
+    answers = answers.groupBy("part").agg(F.transform(F.sort_array(F.collect_list(F.struct("segment", "levels"))), lambda a: a["levels"]).alias("levels"))
+    scored = parts.join(answers, "part").select("ids", "held_out", "texts", "levels").mapInArrow(weigh, f"id {id_type}, held_out boolean, n_tokens bigint, known bigint, base double, score double, rare array<bigint>")
     scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     others = counts.where(F.col("n") < F.lit(2.0**least))
     rare = scored.select("row", F.explode("rare").alias("token")).join(others, "token", "left")
