@@ -7,7 +7,7 @@ from imoflow.sources import selectors as sel
 PAGES = [
     (1, "OLX", '<p class="x price big">10 <b>€</b></p><P CLASS="price">20</P><a data-id="7" href="/a">A</a><a data-id="7">B</a>', dt.datetime(2024, 1, 5)),
     (2, "OLX", '<div class="price">no p</div><p class="Price">other case</p><p class="price', dt.datetime(2024, 1, 9)),
-    (3, "OLX", '<p class="price"><br', dt.datetime(2024, 2, 1)),
+    (3, "OLX", '<p class="price">', dt.datetime(2024, 2, 1)),
     (4, "Storia", '<p class="price">5</p><img src="https://cdn/x-main.jpg">', dt.datetime(2024, 2, 1)),
     (5, "OLX", None, dt.datetime(2024, 3, 1)),
     (6, None, '<p class="price">1</p>', dt.datetime(2024, 3, 1)),
