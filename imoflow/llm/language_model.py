@@ -24,6 +24,8 @@ from imoflow.llm.words import byte_set, mix, slices, words
 BITS_EACH, PROBES = 12, 4
 MOST_FREQUENT = 1 << 20
 SEGMENT_TOKENS = 500_000
+# Grams that a task gathers before it deals them out: bounds its memory.
+DEALT_GRAMS = 3_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 _WORD, _PAIR, _LEVEL = byte_set("spaced"), np.uint64(0x9E3779B97F4A7C15), 0xD1B54A32D192ED03
 
@@ -118,7 +120,7 @@ def build_filter(texts: DataFrame, segments: int) -> DataFrame:
         for batch in slices(batches, "text"):
             tokens, _ = _tokens(batch["text"])
             held += [tokens, _pairs(tokens)]
-            if sum(map(len, held)) > 12_000_000:
+            if sum(map(len, held)) > DEALT_GRAMS:
                 yield parts()
         if held:
             yield parts()
