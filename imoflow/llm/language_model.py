@@ -25,7 +25,7 @@ BITS_EACH, PROBES = 12, 4
 MOST_FREQUENT = 1 << 20
 SEGMENT_TOKENS = 500_000
 # Grams that a task gathers before it deals them out: bounds its memory.
-DEALT_GRAMS = 3_000_000
+DEALT_GRAMS = 6_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 _WORD, _PAIR, _LEVEL = byte_set("spaced"), np.uint64(0x9E3779B97F4A7C15), 0xD1B54A32D192ED03
 
@@ -39,6 +39,21 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, first
 
 
+def _gram(hashes: np.ndarray) -> np.ndarray:
+    """Hashes as the filter knows them: of their first 48 bits, which is what gets shuffled."""
+    return hashes & np.uint64(0xFFFF_FFFF_FFFF_0000)
+
+
+def _written(grams: np.ndarray) -> bytes:
+    return grams.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _read(written: bytes) -> np.ndarray:
+    grams = np.zeros((len(written) // 6, 8), np.uint8)
+    grams[:, 2:] = np.frombuffer(written, np.uint8).reshape(-1, 6)
+    return grams.view(np.uint64).ravel()
+
+
 def _pairs(tokens: np.ndarray) -> np.ndarray:
     """Hash of each token with the one before it; a text follows on an END."""
     before = np.concatenate([[END], tokens[:-1]]) if len(tokens) else tokens
@@ -110,23 +125,25 @@ def build_filter(texts: DataFrame, segments: int) -> DataFrame:
         held: list[np.ndarray] = []
 
         def parts() -> pa.RecordBatch:
-            gram, n = _totals(np.concatenate(held))
+            gram = np.concatenate(held)
             held.clear()
+            gram, n = _totals(gram)
             edges, filled = _by_segment(gram, segments)
             n = np.minimum(n, 2**31 - 1).astype(np.int32)
-            cut = lambda x: pa.array([x[edges[s] : edges[s + 1]].tobytes() for s in filled], pa.binary())
-            return pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), cut(gram), cut(n)], ["segment", "grams", "counts"])
+            cut = lambda x, write: pa.array([write(x[edges[s] : edges[s + 1]]) for s in filled], pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), cut(gram, _written), cut(n, np.ndarray.tobytes)], ["segment", "grams", "counts"])
 
         for batch in slices(batches, "text"):
             tokens, _ = _tokens(batch["text"])
-            held += [tokens, _pairs(tokens)]
+            held += [_gram(tokens), _gram(_pairs(tokens))]
             if sum(map(len, held)) > DEALT_GRAMS:
                 yield parts()
         if held:
             yield parts()
 
     def fill(part: pa.Table) -> pa.Table:
-        gram, n = _totals(*(np.concatenate([np.frombuffer(x.as_py(), kind) for x in part[c]]) for c, kind in (("grams", np.uint64), ("counts", np.int32))))
+        gram = np.concatenate([_read(x.as_py()) for x in part["grams"]])
+        gram, n = _totals(gram, np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in part["counts"]]))
         levels = np.floor(np.log2(n)).astype(np.int64) + 1
         bits = np.zeros(1 << max(3, int(levels.sum() * BITS_EACH - 1).bit_length()), bool)
         for level in range(int(levels.max(initial=0))):
@@ -175,19 +192,19 @@ def score(docs: DataFrame, held_out: Column, pair_weight: float = 0.1, segment_t
         at = np.searchsorted(token, tokens)
         at[at == len(token)] = 0
         exact = (token[at] == tokens) & (count[at] > 0)
-        return np.where(exact, count[at], 0.0), exact, np.unique(np.concatenate([tokens[~exact], _pairs(tokens)]))
+        return np.where(exact, count[at], 0.0), exact, np.unique(_gram(np.concatenate([tokens[~exact], _pairs(tokens)])))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in zip(batch["part"], batch["texts"]):
                 grams = look_up(_tokens(texts.values)[0])[2]
                 edges, filled = _by_segment(grams, segments)
-                cut = pa.array([grams[edges[s] : edges[s + 1]].tobytes() for s in filled], pa.binary())
+                cut = pa.array([_written(grams[edges[s] : edges[s + 1]]) for s in filled], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array([part.as_py()] * len(filled)), pa.array(filled.astype(np.int32)), cut], ["part", "segment", "grams"])
 
     def answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
         held = np.frombuffer(segment["bits"][0].as_py() if segment.num_rows else b"", np.uint8)
-        levels = [read_levels(held, np.frombuffer(g.as_py(), np.uint64)).tobytes() for g in asked["grams"]]
+        levels = [read_levels(held, _read(g.as_py())).tobytes() for g in asked["grams"]]
         return pa.table({"part": asked["part"], "segment": asked["segment"], "levels": pa.array(levels, pa.binary())})
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,9 +214,9 @@ def score(docs: DataFrame, held_out: Column, pair_weight: float = 0.1, segment_t
                 n, exact, grams = look_up(tokens)
                 known = about(np.frombuffer(b"".join(levels.as_py()), np.uint8))
                 met = n.copy()
-                met[~exact] = known[np.searchsorted(grams, tokens[~exact])]
+                met[~exact] = known[np.searchsorted(grams, _gram(tokens[~exact]))]
                 before = np.concatenate([[met[tokens == END][0]], met[:-1]])
-                pair = np.minimum(known[np.searchsorted(grams, _pairs(tokens))] / np.maximum(before, 1), 1)
+                pair = np.minimum(known[np.searchsorted(grams, _gram(_pairs(tokens)))] / np.maximum(before, 1), 1)
                 chance = (1 - pair_weight * (before > 0)) * (met + 0.1) / total + pair_weight * (before > 0) * pair
                 add = lambda x: np.add.reduceat(x, first[:-1])
                 rare = np.flatnonzero(~exact)
