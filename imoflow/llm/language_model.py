@@ -184,8 +184,13 @@ def score(docs: DataFrame, held_out: Column, pair_weight: float = 0.1, segment_t
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            whole = pa.array([0, batch.num_rows], pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(whole, column) for column in batch.columns], ["ids", "held_out", "texts"])
+            written = pa.BufferOutputStream()
+            with pa.ipc.new_stream(written, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(batch)
+            yield pa.RecordBatch.from_arrays([pa.array([written.getvalue().to_pybytes()], pa.binary())], ["rows"])
+
+    def unpack(rows: pa.Scalar) -> pa.RecordBatch:
+        return pa.ipc.open_stream(rows.as_buffer()).read_next_batch()
 
     def look_up(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Exact counts of frequent words (0 for others), which words those are, and the grams to ask the filter for, in order."""
@@ -196,8 +201,8 @@ def score(docs: DataFrame, held_out: Column, pair_weight: float = 0.1, segment_t
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in zip(batch["part"], batch["texts"]):
-                grams = look_up(_tokens(texts.values)[0])[2]
+            for part, rows in zip(batch["part"], batch["rows"]):
+                grams = look_up(_tokens(unpack(rows)["text"])[0])[2]
                 edges, filled = _by_segment(grams, segments)
                 cut = pa.array([_written(grams[edges[s] : edges[s + 1]]) for s in filled], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array([part.as_py()] * len(filled)), pa.array(filled.astype(np.int32)), cut], ["part", "segment", "grams"])
@@ -209,8 +214,9 @@ def score(docs: DataFrame, held_out: Column, pair_weight: float = 0.1, segment_t
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, held, texts, levels in zip(*(batch[c] for c in ("ids", "held_out", "texts", "levels"))):
-                tokens, first = _tokens(texts.values)
+            for rows, levels in zip(batch["rows"], batch["levels"]):
+                rows = unpack(rows)
+                tokens, first = _tokens(rows["text"])
                 n, exact, grams = look_up(tokens)
                 known = about(np.frombuffer(b"".join(levels.as_py()), np.uint8))
                 met = n.copy()
@@ -222,15 +228,15 @@ def score(docs: DataFrame, held_out: Column, pair_weight: float = 0.1, segment_t
                 rare = np.flatnonzero(~exact)
                 ends = np.searchsorted(rare, first).astype(np.int32)
                 columns = [pa.array(np.diff(first)), pa.array(add(exact.astype(np.int64))), pa.array(add(np.where(exact, np.log10(n + 0.1), 0.0))), pa.array(add(np.log10(chance))), pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[rare].view(np.int64)))]
-                yield pa.RecordBatch.from_arrays([ids.values, held.values, *columns], ["id", "held_out", "n_tokens", "known", "base", "score", "rare"])
+                yield pa.RecordBatch.from_arrays([rows["id"], rows["held_out"], *columns], ["id", "held_out", "n_tokens", "known", "base", "score", "rare"])
 
-    parts = texts.mapInArrow(pack, f"ids array<{id_type}>, held_out array<boolean>, texts array<string>")
+    parts = texts.mapInArrow(pack, "rows binary")
     parts = saved(parts.withColumn("part", F.monotonically_increasing_id()), "score-parts")
-    asked = parts.select("part", "texts").mapInArrow(ask, "part bigint, segment int, grams binary")
+    asked = parts.mapInArrow(ask, "part bigint, segment int, grams binary")
     answers = asked.groupBy("segment").cogroup(bits.groupBy("segment")).applyInArrow(answer, "part bigint, segment int, levels binary")
     # Grams are asked for in order and segments are told by their first bits, so the answers join in order of segments.
     answers = answers.groupBy("part").agg(F.transform(F.sort_array(F.collect_list(F.struct("segment", "levels"))), lambda a: a["levels"]).alias("levels"))
-    scored = parts.join(answers, "part").select("ids", "held_out", "texts", "levels").mapInArrow(weigh, f"id {id_type}, held_out boolean, n_tokens bigint, known bigint, base double, score double, rare array<bigint>")
+    scored = parts.join(answers, "part").select("rows", "levels").mapInArrow(weigh, f"id {id_type}, held_out boolean, n_tokens bigint, known bigint, base double, score double, rare array<bigint>")
     scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     others = counts.where(F.col("n") < F.lit(2.0**least))
     rare = scored.select("row", F.explode("rare").alias("token")).join(others, "token", "left")
