@@ -51,7 +51,9 @@ def replay_history(listings: DataFrame, daily: DataFrame) -> DataFrame:
     # One pass over the listings: a left join to their url's daily results, emitting the seed row
     # and (when on or after publication) the observation row; a listing observed on k days emits
     # its seed k times, and the copies are dropped inside the same raw_id-partitioned stage.
-    j = listings.join(daily.select("url", F.col("observed_on").alias("_d"), F.col("price").alias("_p")), "url", "left")
+    # Listings without a url get a key each, or they would all meet in one task.
+    key = F.coalesce("url", F.concat(F.lit("no url: "), "raw_id"))
+    j = listings.join(daily.select(F.col("url").alias("_url"), F.col("observed_on").alias("_d"), F.col("price").alias("_p")), key == F.col("_url"), "left")
     seed = F.struct(F.col("published_on").alias("day"), F.lit(0).alias("kind"), F.col("price").alias("p"))
     seen = F.when(
         F.col("_d").isNotNull() & (F.col("_d") >= F.col("published_on")),
