@@ -2,13 +2,15 @@
 
 A gear hash rolls over the bytes; a chunk ends before a word where the hash of the bytes just before it has
 its top bits clear. So cuts depend on nearby text alone, and an insertion changes only the chunks it
-touches. Chunks with the same digest are copies: the first stays. Short chunks repeat by chance, so only
-unbroken runs of copies as long as ``min_bytes`` are cut out.
+touches. Chunks with the same digest are copies: the first stays. A passage seldom begins and ends where chunks do, so each
+unbroken run of copies is compared with the text around its first occurrence and extended to its real ends. Short chunks
+repeat by chance: only runs that are then as long as ``min_bytes`` are cut out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from imoflow.llm.common import SLOTS, saved, slot_filter
 from imoflow.llm.words import byte_set, slices, span_hashes, text_bytes
 
+NEAR = 512  # bytes compared beyond each end of a run: more than a chunk, so a passage ends within them
 REACH = 16  # bytes that the gear hash depends on
 LEAST, MOST = 16, 256  # bytes of a chunk
 _GEAR = np.random.default_rng(16).integers(0, 1 << 16, 256, dtype=np.uint16)
@@ -37,7 +40,7 @@ def chunk_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     breaks[offsets[offsets < len(data)]] = True
     since = at - np.maximum.accumulate(np.where(breaks, at, 0))
     allowed = np.zeros(len(data), bool)
-    allowed[1:] = ~space[1:] & space[:-1] & (gear[:-1] < 13_107)
+    allowed[1:] = ~space[1:] & space[:-1] & (gear[:-1] < 19_661)
     # Scripts without spaces, and other long runs, are cut between any two characters.
     allowed[1:] |= (since[1:] > 64) & (data[1:] & 0xC0 != 0x80) & (gear[:-1] < 1 << 11)
     cuts = np.flatnonzero(allowed)
@@ -70,19 +73,79 @@ def _chunks(batches: Iterator[pa.RecordBatch], known: np.ndarray | None) -> Iter
         yield pa.RecordBatch.from_arrays(columns, ["id", "version", "digest", "start", "end"])
 
 
+def _ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Both ends of every unbroken run of copied chunks, and where each end lies in the first occurrence.
+
+    ``room`` tells how far a run may grow to the left without reaching its own original.
+    """
+    for batch in batches:
+        out = []
+        for i, (key, copies) in enumerate(zip(zip(batch["id"].to_pylist(), batch["version"].to_pylist()), batch["copies"].to_pylist())):
+            runs: list[list[dict]] = []
+            for copy in copies:
+                if runs and runs[-1][1]["end"] == copy["start"]:
+                    runs[-1][1] = copy
+                else:
+                    runs.append([copy, copy])
+            for first, last in runs:
+                span, size = (i, first["start"], last["end"]), first["end"] - first["start"]
+                own = (first["first"]["id"], first["first"]["version"]) == key
+                room = first["start"] - first["first"]["start"] - size if own else NEAR
+                out.append((*span, True, room, first["first"]["id"], first["first"]["version"], first["first"]["start"]))
+                out.append((*span, False, NEAR, last["first"]["id"], last["first"]["version"], last["first"]["start"] + last["end"] - last["start"]))
+        i, start, end, left, room, source, version, at = zip(*out) if out else [()] * 8
+        rows, kind = pa.array(i, pa.int64()), batch["id"].type
+        columns = [batch["id"].take(rows), batch["version"].take(rows), pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(left, pa.bool_()), pa.array(room, pa.int32()), pa.array(source, kind), pa.array(version, pa.int64()), pa.array(at, pa.int32())]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "version", "start", "end", "left", "room", "source", "source_version", "at"])
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes before and after asked places of texts."""
+    for batch in batches:
+        rows, places, before, after = [], [], [], []
+        for i, (text, asked) in enumerate(zip(batch["text"].to_pylist(), batch["places"].to_pylist())):
+            raw = text.encode()
+            for at in asked:
+                rows.append(i)
+                places.append(at)
+                before.append(raw[max(at - NEAR, 0) : at])
+                after.append(raw[at : at + NEAR])
+        taken = pa.array(rows, pa.int64())
+        yield pa.RecordBatch.from_arrays([batch["source"].take(taken), batch["source_version"].take(taken), pa.array(places, pa.int32()), pa.array(before, pa.binary()), pa.array(after, pa.binary())], ["source", "source_version", "at", "before", "after"])
+
+
+def _grown(raw: bytes, start: int, end: int, before: bytes, after: bytes) -> tuple[int, int]:
+    """A run's span with what it shares beyond its ends, in whole words (or characters, where no word ends nearby)."""
+    a = start - len(commonprefix([raw[max(start - NEAR, 0) : start][::-1], before[::-1]]))
+    b = end + len(commonprefix([raw[end : end + NEAR], after]))
+    begins = lambda i: not _SPACE[raw[i]] and (i == 0 or _SPACE[raw[i - 1]])  # the space before a run stays
+    ends = lambda i: i == len(raw) or _SPACE[raw[i - 1]] or _SPACE[raw[i]]
+    whole = lambda i: i == len(raw) or raw[i] & 0xC0 != 0x80
+    left = next((i for i in range(a, start) if begins(i)), None)
+    right = next((i for i in range(b, end, -1) if ends(i)), None)
+    if left is None:
+        left = next(i for i in range(a, start + 1) if whole(i)) if start - a > 64 else start
+    if right is None:
+        right = next(i for i in range(b, end - 1, -1) if whole(i)) if b - end > 64 else end
+    return left, right
+
+
 def _without(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, removed = [], []
         for text, copies in zip(batch["text"].to_pylist(), batch["copies"].to_pylist()):
-            runs: list[list[int]] = []
+            raw, near = (text or "").encode(), {}
             for copy in copies or []:
-                if runs and runs[-1][1] == copy["start"]:
-                    runs[-1][1] = copy["end"]
+                near.setdefault((copy["start"], copy["end"]), {})[copy["left"]] = copy["near"]
+            runs: list[list[int]] = []
+            for a, b in sorted(_grown(raw, *span, sides[True], sides[False]) for span, sides in near.items()):
+                if runs and runs[-1][1] >= a:
+                    runs[-1][1] = max(b, runs[-1][1])
                 else:
-                    runs.append([copy["start"], copy["end"]])
+                    runs.append([a, b])
             runs = [run for run in runs if run[1] - run[0] >= min_bytes]
             if runs:
-                raw, ends = text.encode(), [0, *(run[1] for run in runs)]
+                ends = [0, *(run[1] for run in runs)]
                 text = b"".join(raw[a:b] for a, b in zip(ends, [*(run[0] for run in runs), len(raw)])).decode()
             texts.append(text)
             removed.append([{"start": a, "end": b} for a, b in runs])
@@ -107,7 +170,18 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, id_col: str = "doc_id"
     firsts = saved(firsts.where("first < last").select("digest", "first"), "repeated-chunks")
     known = slot_filter(firsts, "digest")
     copies = chunked.mapInArrow(lambda b: _chunks(b, known), schema).join(firsts, "digest").where(place > F.col("first"))
-    copies = copies.groupBy("id", "version").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("copies"))
+    copies = copies.groupBy("id", "version").agg(F.array_sort(F.collect_set(F.struct("start", "end", "first"))).alias("copies"))
+    ends = copies.mapInArrow(_ends, f"id {id_type}, version bigint, start int, end int, left boolean, room int, source {id_type}, source_version bigint, at int")
+    ends = saved(ends, "repeat-ends")
+
+    # Many copies ask for the same place of one original: it is read once.
+    asked = ends.groupBy("source", "source_version").agg(F.collect_set("at").alias("places"))
+    originals = chunked.join(asked, chunked["id"].eqNullSafe(asked["source"]) & (chunked["version"] == asked["source_version"]))
+    around = originals.select("source", "source_version", "text", "places").mapInArrow(_surroundings, f"source {id_type}, source_version bigint, at int, before binary, after binary").distinct()
+    here = ends["source"].eqNullSafe(around["source"]) & (ends["source_version"] == around["source_version"]) & (ends["at"] == around["at"])
+    before = F.expr("if(room < length(before), substring(before, length(before) - room + 1), before)")
+    grown = ends.join(around, here).select("id", "version", F.struct("start", "end", "left", F.when(F.col("left"), before).otherwise(F.col("after")).alias("near")).alias("copy"))
+    copies = grown.groupBy("id", "version").agg(F.collect_set("copy").alias("copies"))
     same = texts["id"].eqNullSafe(copies["id"]) & (texts["version"] == copies["version"])
     joined = texts.join(copies, same, "left").select(texts["id"], texts["carried"], texts["text"], "copies")
     cut = joined.mapInArrow(lambda b: _without(b, min_bytes), f"id {id_type}, carried {texts.schema['carried'].dataType.simpleString()}, text string, removed array<struct<start:int,end:int>>")
