@@ -20,7 +20,9 @@ def test_passages_go_to_their_ends(spark):
                 rows.append((len(rows), f"{a} {passage} {b}", 5))
     got = {r["doc_id"]: r for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, start int").repartition(5)).collect()}
     left = {i: " ".join(got[i]["text"].split()) != f"{a} {b}" for i, (_, a, b) in planted.items()}
-    assert sum(left.values()) <= 0.01 * len(left) + 1, sorted(planted[i][0] for i, kept in left.items() if kept)
+    missed = [planted[i][0] for i, kept in left.items() if kept]
+    # A passage of 150 bytes may hold no whole chunk; longer ones go, but for a chance in a hundred.
+    assert missed.count(150) <= 6 and len(missed) - missed.count(150) <= 2
     for i, whole, _ in rows:
         if i not in planted:
             assert got[i]["text"] == whole and not got[i]["removed"]
