@@ -193,16 +193,18 @@ def score(docs: DataFrame, held_out: Column, pair_weight: float = 0.1, segment_t
         return pa.ipc.open_stream(rows.as_buffer()).read_next_batch()
 
     def look_up(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Exact counts of frequent words (0 for others), which words those are, and the grams to ask the filter for, in order."""
-        at = np.searchsorted(token, tokens)
+        """Exact counts of frequent words (0 for others), which words those are, and the grams to ask the filter for."""
+        each, place = np.unique(tokens, return_inverse=True)
+        at = np.searchsorted(token, each)
         at[at == len(token)] = 0
-        exact = (token[at] == tokens) & (count[at] > 0)
-        return np.where(exact, count[at], 0.0), exact, np.unique(_gram(np.concatenate([tokens[~exact], _pairs(tokens)])))
+        known = (token[at] == each) & (count[at] > 0)
+        exact = known[place]
+        return np.where(known, count[at], 0.0)[place], exact, _gram(np.concatenate([tokens[~exact], _pairs(tokens)]))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, rows in zip(batch["part"], batch["rows"]):
-                grams = look_up(_tokens(unpack(rows)["text"])[0])[2]
+                grams = np.unique(look_up(_tokens(unpack(rows)["text"])[0])[2])
                 edges, filled = _by_segment(grams, segments)
                 cut = pa.array([_written(grams[edges[s] : edges[s + 1]]) for s in filled], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array([part.as_py()] * len(filled)), pa.array(filled.astype(np.int32)), cut], ["part", "segment", "grams"])
@@ -218,11 +220,11 @@ def score(docs: DataFrame, held_out: Column, pair_weight: float = 0.1, segment_t
                 rows = unpack(rows)
                 tokens, first = _tokens(rows["text"])
                 n, exact, grams = look_up(tokens)
-                known = about(np.frombuffer(b"".join(levels.as_py()), np.uint8))
-                met = n.copy()
-                met[~exact] = known[np.searchsorted(grams, _gram(tokens[~exact]))]
+                known = about(np.frombuffer(b"".join(levels.as_py()), np.uint8))[np.unique(grams, return_inverse=True)[1]]
+                met, others = n.copy(), len(grams) - len(tokens)
+                met[~exact] = known[:others]
                 before = np.concatenate([[met[tokens == END][0]], met[:-1]])
-                pair = np.minimum(known[np.searchsorted(grams, _gram(_pairs(tokens)))] / np.maximum(before, 1), 1)
+                pair = np.minimum(known[others:] / np.maximum(before, 1), 1)
                 chance = (1 - pair_weight * (before > 0)) * (met + 0.1) / total + pair_weight * (before > 0) * pair
                 add = lambda x: np.add.reduceat(x, first[:-1])
                 rare = np.flatnonzero(~exact)
