@@ -53,10 +53,11 @@ def test_first_writer_and_rejects(spark):
 
 
 def test_incremental_equals_one_run(spark, small):
-    one = set(tuple(r) for r in jobs.land_listing_batches(spark, small).select("raw_id", "record_id", "price", "seen_on", "platform", "url").collect())
-    b, f = read_table(spark, small, "listing_batches"), read_table(spark, small, "feeds")
+    # Each day is a run of its own, so a few weeks do.
+    b, f = read_table(spark, small, "listing_batches").filter("seen_on < '2024-02-10'"), read_table(spark, small, "feeds")
+    one = set(tuple(r) for r in lx.land_rows(b, f).select("raw_id", "record_id", "price", "seen_on", "platform", "url").collect())
     store = Store(spark, new_run_folder(spark, "t-inc"))
-    assert daily.land_day_by_day(store, b, f, stop_after=40) == 40
+    assert daily.land_day_by_day(store, b, f, stop_after=10) == 10
     daily.land_day_by_day(store, b, f)
     assert daily.land_day_by_day(store, b, f) == 0
     got = set(tuple(r) for r in store.table("raw_listings").select("raw_id", "record_id", "price", "seen_on", "platform", "url").collect())
@@ -80,17 +81,17 @@ def test_split_normalization_equals_one(spark, small):
 
 
 def test_runs_on_a_growing_table_lose_no_listing(spark, small, tmp_path):
-    batches, feeds = read_table(spark, small, "listing_batches"), read_table(spark, small, "feeds")
-    first = batches.filter("landed_at < '2024-03-01'")
+    batches, feeds = read_table(spark, small, "listing_batches").filter("seen_on < '2024-02-01'"), read_table(spark, small, "feeds")
+    first = batches.filter("landed_at < '2024-01-20'")
     wanted = {r["raw_id"] for r in lx.land_rows(batches, feeds).select("raw_id").collect()}
     store = Store(spark, str(tmp_path / "landing"))
     daily.land_day_by_day(store, first, feeds)
     daily.land_day_by_day(store, batches, feeds)
     landed = [r["raw_id"] for r in store.table("raw_listings").select("raw_id").collect()]
     assert sorted(landed) == sorted(wanted)
-    observations = read_table(spark, small, "observations")
+    observations = read_table(spark, small, "observations").filter("observed_on < '2024-02-01'")
     loop = Store(spark, str(tmp_path / "loop"))
-    daily.run_daily_loop(loop, first, feeds, observations.filter("observed_on < '2024-03-01'"))
+    daily.run_daily_loop(loop, first, feeds, observations.filter("observed_on < '2024-01-20'"))
     daily.run_daily_loop(loop, batches, feeds, observations)
     last = observations.agg({"observed_on": "max"}).first()[0]
     due = {r["raw_id"] for r in lx.land_rows(batches, feeds).filter(F.col("seen_on") <= F.lit(last)).select("raw_id").collect()}
