@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,39 +52,38 @@ def store_tables(store: Store) -> dict[str, DataFrame]:
     return out
 
 
-def duplicate_or_null(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Number of rows with a NULL key part or sharing their key with another row."""
-    null_key = None
-    for c in cols:
-        null_key = F.col(c).isNull() if null_key is None else (null_key | F.col(c).isNull())
-    g = df.groupBy(*cols).agg(F.count("*").alias("c"), F.max(null_key.cast("int")).alias("has_null"))
-    return g.agg(F.coalesce(F.sum(F.when((F.col("c") > 1) | (F.col("has_null") == 1), F.col("c"))), F.lit(0)).cast("bigint").alias("n_bad"))
-
-
-def orphans(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Number of non-NULL references without a parent row."""
-    refs = child.select(F.col(col).alias("_k")).filter(F.col("_k").isNotNull())
-    keys = parent.select(F.col(parent_col).alias("_k")).distinct()
-    return refs.join(keys, "_k", "left_anti").agg(F.count("*").cast("bigint").alias("n_bad"))
+def _key_uses() -> dict[str, dict]:
+    """Each key of the store: its table and columns, and its uses as (table, constraint), the key's own check first."""
+    keys = {f"{t}.{'+'.join(cols)}": {"table": t, "columns": cols, "uses": [(t, "pk")]} for t, cols in PRIMARY_KEYS}
+    keys |= {f"{t}.name": {"table": t, "columns": ["name"], "uses": [(t, "unique_name")]} for t in UNIQUE_NAMES}
+    for child, column, parent, parent_column in FOREIGN_KEYS:
+        keys[f"{parent}.{parent_column}"]["uses"].append((child, f"fk_{column}"))
+    return keys
 
 
 def check_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per (table_name, constraint_name) with the number of offending rows."""
-    parts = []
-    for table, cols in PRIMARY_KEYS:
-        parts.append(duplicate_or_null(tables[table], cols).select(F.lit(table).alias("table_name"), F.lit("pk").alias("constraint_name"), "n_bad"))
-    for table in UNIQUE_NAMES:
-        parts.append(duplicate_or_null(tables[table], ["name"]).select(F.lit(table).alias("table_name"), F.lit("unique_name").alias("constraint_name"), "n_bad"))
-    for child, col, parent, pcol in FOREIGN_KEYS:
-        parts.append(
-            orphans(tables[child], col, tables[parent], pcol).select(
-                F.lit(child).alias("table_name"), F.lit(f"fk_{col}").alias("constraint_name"), "n_bad"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One row per (table_name, constraint_name) with the number of offending rows.
+
+    A key's own rows are bad if NULL or shared, references if not NULL and without a row of that key. Every table is read once and
+    gives all its keys and references, tagged with the key they belong to; one aggregate by key then decides all constraints.
+    """
+    keys = _key_uses()
+    tags = {name: [] for name in tables}
+    for key, found in keys.items():
+        # Any NULL part makes the whole key NULL.
+        value = " || '/' || ".join(f"cast({c} as string)" for c in found["columns"])
+        tags[found["table"]].append(f"struct('{key}' as key, {value} as value, 0 as use)")
+        for use, (child, constraint) in enumerate(found["uses"][1:], 1):
+            tags[child].append(f"struct('{key}' as key, cast({constraint.removeprefix('fk_')} as string) as value, {use} as use)")
+    parts = [df.select(F.expr(f"inline(array({', '.join(tags[name])}))")) for name, df in tables.items() if tags[name]]
+    tagged = reduce(DataFrame.unionByName, parts).filter("use = 0 or value is not null")
+    n_uses = max(len(k["uses"]) for k in keys.values())
+    counts = tagged.groupBy("key", "value").agg(*[F.count_if(F.col("use") == u).alias(f"n{u}") for u in range(n_uses)])
+    bad = ["struct(0 as use, if(value is null or n0 > 1, n0, 0) as n)"] + [f"struct({u} as use, if(n0 = 0, n{u}, 0) as n)" for u in range(1, n_uses)]
+    sums = counts.select("key", F.expr(f"inline(array({', '.join(bad)}))")).groupBy("key", "use").agg(F.sum("n").alias("n"))
+    constraints = [(key, use, *names) for key, found in keys.items() for use, names in enumerate(found["uses"])]
+    every = sums.sparkSession.createDataFrame(constraints, "key string, use int, table_name string, constraint_name string")
+    return every.join(sums, ["key", "use"], "left").select("table_name", "constraint_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_bad"))
 
 
 CASCADE_TABLES = ["listings", "listing_history", "listing_images", "counties", "localities"]

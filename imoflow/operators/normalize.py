@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from imoflow.functions.keys import key64, natural_key
 from imoflow.functions.text import canonical_place, classify_property, ground_floor_to_zero
+from imoflow.operators.places import with_clean_places
 from imoflow.sources.schemas import ACTIVE, IMAGE_URL_MAX_LENGTH
 from imoflow.sources.store import Store
 
@@ -133,7 +134,10 @@ def normalize_store(store: Store, checkpoint: bool = True, counts: bool = False)
     if not pending_segments:
         return {"listings": 0}
     pending_landed = store.read_segments("raw_listings", pending_segments)
-    batch = with_keys(canonical_batch(pending_rows(pending_landed)))
+    batch = canonical_batch(pending_rows(pending_landed))
+    if "county_aliases" in store.meta:  # spellings were merged before
+        batch = with_clean_places(batch, "county_name", "locality_name", store.meta["county_aliases"])
+    batch = with_keys(batch)
     if checkpoint:
         batch = batch.checkpoint(eager=True)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from imoflow.operators import landing as lx
 from imoflow.operators import listing_state as ls
+from imoflow.operators.erasure import without_erased
 from imoflow.operators.refresh import state_history
 from imoflow.session import new_run_folder
 from imoflow.sources.store import Store, list_names
@@ -100,7 +101,9 @@ def run_daily_loop(store: Store, batches: DataFrame, feeds: DataFrame, observati
 
     Before a day's results apply, listings seen up to that day are landed and normalized. Listings and results that
     were delivered late, for days already run, come first: the history of the listings they touch is worked out again.
+    Ads that were erased from the store stay out.
     """
+    batches, observations = without_erased(store, batches, "listing_batches"), without_erased(store, observations, "observations")
     seen, observed = Deliveries(batches, feeds, "seen_on"), DayFolders(observations, F.col("observed_on"))
 
     def run(before: str | None, day: str) -> None:

@@ -17,7 +17,7 @@ from imoflow.functions import text
 from imoflow.functions.keys import fingerprint as fingerprint_key
 from imoflow.functions.keys import key64, natural_key
 from imoflow.operators import fields as fx
-from imoflow.operators import identity, rejects
+from imoflow.operators import erasure, identity, places, rejects
 from imoflow.operators import history as hx
 from imoflow.operators import landing as lx
 from imoflow.operators import normalize as nx
@@ -805,6 +805,25 @@ def delete_cascade(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, removed bigint, remaining bigint")
 
 
+def erase_requested_ads(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the ads whose removal was requested from all tables, keep them out for good, and report what was found where.
+
+    The cleaned raw tables are written to the store; the given folder is left as it is.
+    """
+    store, feeds = Store(spark, new_run_folder(spark, "erasure")), _t(spark, folder, "feeds")
+    raw = {name: _t(spark, folder, name) for name in erasure.RAW_TABLES}
+    erasure.build_listings(store, raw, feeds)
+    erasure.erase_ads(store, raw, feeds, _t(spark, folder, "removals"))
+    return store.table("erasures")
+
+
+def merge_place_spellings(spark: SparkSession, folder: str, aliases: dict[str, str] = places.COUNTY_ALIASES) -> DataFrame:
+    """Merge places stored under several spellings, so that every report by place counts each once."""
+    store = normalize_store_from(spark, folder)
+    places.merge_places(store, aliases)
+    return places.merged_places(store)
+
+
 # -- stored pages ------------------------------------------------------------------------------
 
 PAGE_COLUMNS = ["snapshot_id", "feed_id", "kind", "url", "final_url", "fetch_error", "fetched_at"]
