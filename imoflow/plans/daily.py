@@ -88,12 +88,10 @@ class Deliveries:
 
     def changes(self, store: Store, after: str | None, upto: str) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
         """All listings with those new on some days, the chosen records, and what to append to the landing tables."""
-        known = store.table("listings") if store.has("listings") else None
-        new, bad = ls.chosen_records(self.good.read(after, upto), known), self.bad.read(after, upto)
+        bad = self.bad.read(after, upto)
         if after is None and store.has("landing_rejects"):
             bad = lx.new_rejects(bad, store.table("landing_rejects"))
-        listings = new.select("record.listing.*")
-        return listings if known is None else known.unionByName(listings), new, {"raw_listings": new.select("record.landing.*"), "landing_rejects": bad}
+        return ls.landing_changes(store, self.good.read(after, upto), bad)
 
 
 def run_daily_loop(store: Store, batches: DataFrame, feeds: DataFrame, observations: DataFrame, stop_after: int | None = None) -> int:
@@ -133,11 +131,7 @@ def run_on_arrivals(store: Store, batches: DataFrame, feeds: DataFrame, observat
 
     def run(before: str | None, day: str) -> None:
         listings, new, landing = landed.changes(store, before, day)
-        names = new.select(F.expr("inline(record.names)")).distinct()
-        if store.has("dimension_names"):
-            names = names.join(store.table("dimension_names"), ["dimension", "id"], "left_anti").select(names.columns)
-        landing |= {"dimension_names": names, "listing_images": new.select(F.expr("inline(record.images)"))}
-        store.commit(landing, {"listings": ls.apply_latest(listings, checked.read(before, day))}, {"done_through": day})
+        store.commit(landing | ls.names_and_images(store, new), {"listings": ls.apply_latest(listings, checked.read(before, day))}, {"done_through": day})
 
     return run_days(store, sorted({*landed.days, *checked.days}), run, stop_after)
 

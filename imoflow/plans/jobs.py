@@ -263,7 +263,12 @@ def keep_extracted(store: Store, good: DataFrame, bad: DataFrame) -> DataFrame:
     Landing reads the written records, so they aren't extracted again for each of its tables.
     """
     store.commit(appends={"extracted": good, "extraction_rejects": bad})
-    return store.last_segment("extracted").select(
+    return as_batch(store.last_segment("extracted"))
+
+
+def as_batch(extracted: DataFrame) -> DataFrame:
+    """Extracted records in the shape of listing batches."""
+    return extracted.select(
         F.col("field_id").alias("record_id"), "feed_id", "platform", "url", "county", "city", "area", "floor",
         "build_period", "build_year", "layout", "rooms", "price", "transaction_type", "property_type", "seen_on",
         "image_urls", F.lit(None).cast("timestamp_ntz").alias("landed_at"),
@@ -829,12 +834,14 @@ def merge_place_spellings(spark: SparkSession, folder: str, aliases: dict[str, s
 PAGE_COLUMNS = ["snapshot_id", "feed_id", "kind", "url", "final_url", "fetch_error", "fetched_at"]
 
 
+def tagged_pages(snapshots: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Stored pages tagged with their feed."""
+    feeds = feeds.select("feed_id", "platform", "feed_rank", "origin", "transaction_type", "property_type")
+    return snapshots.join(feeds, "feed_id", "left")
+
+
 def _pages(spark, folder) -> DataFrame:
-    """Stored pages tagged with their feed (the feed table is size-checked, then broadcast)."""
-    feeds = _t(spark, folder, "feeds").select(
-        "feed_id", "platform", "feed_rank", "origin", "transaction_type", "property_type"
-    )
-    return _t(spark, folder, "page_snapshots").join(feeds, "feed_id", "left")
+    return tagged_pages(_t(spark, folder, "page_snapshots"), _t(spark, folder, "feeds"))
 
 
 def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -844,9 +851,9 @@ def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _page_fields(spark, folder, kind, platform=None, until=None) -> DataFrame:
-    """Field texts of the stored pages of one kind; only the chosen platform's pages, fetched by a day, are parsed."""
-    pages = _pages(spark, folder).filter((F.col("kind") == kind) & F.col("html").isNotNull())
+def _page_fields(pages, kind, platform=None, until=None) -> DataFrame:
+    """Field texts of the tagged pages of one kind; only the chosen platform's pages, fetched by a day, are parsed."""
+    pages = pages.filter((F.col("kind") == kind) & F.col("html").isNotNull())
     if platform:
         pages = pages.filter(F.col("platform") == platform)
     pages = pages.withColumn("fetched_on", F.to_date("fetched_at"))
@@ -858,7 +865,7 @@ def _page_fields(spark, folder, kind, platform=None, until=None) -> DataFrame:
 
 def discover_links(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct absolute listing URLs linked from each feed's index pages."""
-    f = _page_fields(spark, folder, "index")
+    f = _page_fields(_pages(spark, folder), "index")
     return f.select("feed_id", F.explode("links").alias("href"), "origin").select(
         "feed_id", F.concat("origin", "href").alias("url")
     ).distinct()
@@ -874,9 +881,9 @@ def selector_coverage(spark: SparkSession, folder: str, selectors: DataFrame | N
     return sel.coverage(_pages(spark, folder).filter("kind = 'detail'"), selectors or sel.selector_table(spark, sel.WATCHED))
 
 
-def _detail_fields_as_listing_fields(spark, folder, platform=None, until=None) -> DataFrame:
-    """Detail-page fields shaped like extracted listing fields, keyed by snapshot_id."""
-    f = _page_fields(spark, folder, "detail", platform, until)
+def detail_fields(pages: DataFrame, platform: str | None = None, until=None) -> DataFrame:
+    """Fields of tagged detail pages shaped like extracted listing fields, keyed by snapshot_id."""
+    f = _page_fields(pages, "detail", platform, until)
     return f.select(
         F.col("snapshot_id").alias("field_id"), "feed_id", "platform", "url", F.col("fetched_on").alias("scraped_on"),
         "crumbs", "attribute_lines", "rooms_line", "city_text", "county_text", "address", "area_texts", "detail_cells",
@@ -888,7 +895,11 @@ def _detail_fields_as_listing_fields(spark, folder, platform=None, until=None) -
 
 def page_records(spark: SparkSession, folder: str, platform: str | None = None, until=None) -> tuple[DataFrame, DataFrame]:
     """(listing records, quarantined pages) extracted from every stored detail page."""
-    fields = _detail_fields_as_listing_fields(spark, folder, platform, until)
+    return split_records(detail_fields(_pages(spark, folder), platform, until))
+
+
+def split_records(fields: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(listing records, quarantined pages) from the fields of detail pages."""
     good, bad = fx.records_from_fields(fields.filter(F.col("parse_error").isNull()), None)
     broken = fields.filter(F.col("parse_error").isNotNull()).select("field_id", "platform", "url", F.col("parse_error").alias("reason"))
     return good, bad.unionByName(broken)
@@ -911,7 +922,7 @@ def extract_storia(spark: SparkSession, folder: str) -> DataFrame:
 
 def labelled_values(spark: SparkSession, folder: str) -> DataFrame:
     """imobiliare.ro area, floor, year and rooms texts read through their labels."""
-    f = _page_fields(spark, folder, "detail", fx.IMOBILIARE)
+    f = _page_fields(_pages(spark, folder), "detail", fx.IMOBILIARE)
 
     def cell(prefix):
         return fx.value_after_colon(fx.labelled_cell(F.col("detail_cells"), prefix))
@@ -923,8 +934,13 @@ def labelled_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Re-check results read from revisit pages: NULL gone, 0 live without a readable price."""
-    pages = _pages(spark, folder).filter(F.col("kind") == "revisit").withColumn("fetched_on", F.to_date("fetched_at"))
+    """Re-check results read from all stored revisit pages."""
+    return revisit_results(_pages(spark, folder))
+
+
+def revisit_results(pages: DataFrame) -> DataFrame:
+    """Re-check results read from tagged revisit pages: NULL gone, 0 live without a readable price."""
+    pages = pages.filter(F.col("kind") == "revisit").withColumn("fetched_on", F.to_date("fetched_at"))
     keep = ["url", "final_url", "fetch_error", "fetched_on", "platform"]
     f = html.extract_page_fields(pages, keep)
     p = F.col("platform")
