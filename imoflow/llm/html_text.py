@@ -3,7 +3,8 @@
 Pages of one host share a template. Some of them are aligned by simple tree matching: two trees match in
 the most nodes that keep parents, order and names. Aligned nodes whose text is the same everywhere are
 template, those whose text varies are slots. The wrapper is the path to the smallest node that holds the
-host's varying text, menus, adverts and the like aside. It is then read from every page of the host.
+host's varying text, menus, adverts and the like aside: an article or main element that holds nearly all of it, or else the
+innermost node beside which nothing but template stands. It is then read from every page of the host.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 from imoflow.llm.common import saved
 from imoflow.llm.url_filter import url_host
 
-# Pages of a host that are aligned at most, and how much of each: nodes in page order, and levels.
+# Pages of a host that are aligned at most, and how finely: nodes in page order, and levels. What lies beyond counts as
+# text of the node above it.
 PAGES, NODES, LEVELS = 6, 400, 40
-# Share of the varying text that the chosen node must hold.
+# Share of the varying text that an article or main element must hold.
 HELD = 0.9
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -123,20 +125,27 @@ def blocks(root: Node) -> list[str]:
 
 
 def _flat(root: Node) -> tuple[list[tuple[int, str, int, str]], list[list[int]]]:
-    """The first NODES nodes in page order as (parent, name, place among its like, own text), and children."""
+    """The first NODES nodes in page order as (parent, name, place among its like, own text), and children.
+
+    Nodes beyond these, or deeper than LEVELS, add their text to the node they hang from, so no text is left out.
+    """
     nodes, below, todo = [], [], [(root, -1, 0, 0)]
     while todo and len(nodes) < NODES:
         node, parent, place, level = todo.pop()
         if parent >= 0:
             below[parent].append(len(nodes))
         at, seen, later = len(nodes), {}, []
-        nodes.append((parent, node.name, place, " ".join("".join(c for c in node.children if isinstance(c, str)).split())))
+        own = "".join(c for c in node.children if isinstance(c, str)) if level < LEVELS else " ".join(blocks(node))
+        nodes.append((parent, node.name, place, " ".join(own.split())))
         below.append([])
         for child in node.children if level < LEVELS else ():
             if not isinstance(child, str) and not child.aside:
                 later.append((child, at, seen.get(child.name, 0), level + 1))
                 seen[child.name] = seen.get(child.name, 0) + 1
         todo.extend(reversed(later))
+    for node, parent, _, _ in reversed(todo):
+        above, name, place, own = nodes[parent]
+        nodes[parent] = (above, name, place, " ".join([own, *blocks(node)]).strip())
     return nodes, below
 
 
@@ -188,13 +197,22 @@ def induce(pages: list[str]) -> list[tuple[str, int]]:
         varying = [len(n[3]) for n in nodes]
     for i in range(len(nodes) - 1, 0, -1):  # children come after their parents
         varying[nodes[i][0]] += varying[i]
-    at, path = 0, []
-    while True:
-        inner = [i for i, n in enumerate(nodes) if n[0] == at and varying[i] >= HELD * varying[0] > 0]
-        if not inner or nodes[at][1].partition(".")[0] in ("article", "main") or nodes[inner[0]][1].partition(".")[0] in ("p", *INLINE):
-            return path
-        at = inner[0]
-        path.append((nodes[at][1], nodes[at][2]))
+    tag = lambda i: nodes[i][1].partition(".")[0]
+
+    def lead(share: float) -> list[int]:
+        """The way down through nodes that hold this share of the varying text."""
+        way = [0]
+        while tag(way[-1]) not in ("article", "main"):
+            inner = [i for i, n in enumerate(nodes) if n[0] == way[-1] and varying[i] >= share * varying[0] > 0]
+            if not inner or tag(inner[0]) in ("p", *INLINE):
+                break
+            way.append(inner[0])
+        return way
+
+    way = lead(HELD)
+    if tag(way[-1]) not in ("article", "main"):
+        way = lead(1)
+    return [(nodes[i][1], nodes[i][2]) for i in way[1:]]
 
 
 def read(html: str | None, wrapper: list[tuple[str, int]]) -> str:

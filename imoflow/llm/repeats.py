@@ -162,7 +162,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, id_col: str = "doc_id"
     named in ``carry``, which are returned as they are.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"), F.struct(F.lit(True), *carry).alias("carried"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"), F.struct(F.lit(True).alias("c"), *(F.col(c).alias(f"c{i}") for i, c in enumerate(carry))).alias("carried"))
     chunked = texts.select("id", "version", "text")
     schema = f"id {id_type}, version bigint, digest bigint, start int, end int"
     place = F.struct("id", "version", "start")
@@ -185,4 +185,4 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, id_col: str = "doc_id"
     same = texts["id"].eqNullSafe(copies["id"]) & (texts["version"] == copies["version"])
     joined = texts.join(copies, same, "left").select(texts["id"], texts["carried"], texts["text"], "copies")
     cut = joined.mapInArrow(lambda b: _without(b, min_bytes), f"id {id_type}, carried {texts.schema['carried'].dataType.simpleString()}, text string, removed array<struct<start:int,end:int>>")
-    return cut.select(F.col("id").alias(id_col), F.col("text").alias(text_col), "removed", *(F.col("carried")[c].alias(c) for c in carry))
+    return cut.select(F.col("id").alias(id_col), F.col("text").alias(text_col), "removed", *(F.col("carried")[f"c{i}"].alias(c) for i, c in enumerate(carry)))
