@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder), where ``folder`` holds the other tables, and returns a DataFrame that
 is written as Parquet and read again as the next one's documents. All but the last return the columns of
-the documents. Rows without a doc_id are never dropped by a decision on another row.
+the documents, extra ones included. Rows without a doc_id are never dropped by a decision on another row; rows that share one
+are kept or dropped together. NULL and empty texts hold nothing to reject and pass on; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -30,10 +31,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that stand in an earlier document; drop what was nothing else."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    cut = repeats.remove_repeats(docs, carry=others).where("size(removed) = 0 or trim(text) != ''")
-    return cut.withColumn("n_chars", F.when(F.size("removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))).select(docs.columns)
+    """Cut passages that stand in an earlier document; drop what was nothing else. A column n_chars follows the text."""
+    # Other columns travel under numbers, so that none can clash with those of the operator.
+    others = {c: f"other_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    cut = repeats.remove_repeats(docs.withColumnsRenamed(others), carry=list(others.values())).where("size(removed) = 0 or trim(text) != ''")
+    if "n_chars" in others:
+        kept, length = F.col(others["n_chars"]), F.length("text").cast(docs.schema["n_chars"].dataType)
+        cut = cut.withColumn(others["n_chars"], F.when(F.size("removed") > 0, length).otherwise(kept))
+    return cut.select(*[F.col(others.get(c, c)).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
