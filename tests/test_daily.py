@@ -157,3 +157,15 @@ def test_corrections_of_late_results(spark, inputs):
     daily.correct_late_results(store, observations)
     assert {tuple(r) for r in store.table("corrections").collect()} == want and want
     assert {tuple(r) for r in state_history(store.table("listings")).collect()} == history_rows(listings, results)
+
+
+def test_a_run_writes_only_what_changes(spark, inputs):
+    (batches, feeds, observations), _, _ = inputs
+    store = Store(spark, new_run_folder(spark, "t-changes"))
+    daily.seed_listings(store, batches, feeds)
+    n = store.table("listings").count()
+    one = observations.filter("obs_id = 0").withColumn("url", F.lit("a"))
+    daily.correct_late_results(store, one)
+    written = store.forms("listings", store.segments("listings")[-1:])
+    assert len(store.segments("listings")) == 2 and {r["url"] for r in written.select("url").collect()} == {"a"}
+    assert store.table("listings").count() == n > written.count()
