@@ -13,6 +13,7 @@ from imoflow.plans import daily
 from imoflow.session import new_run_folder
 from imoflow.sources.schemas import LISTING_BATCHES, OBSERVATIONS
 from imoflow.sources.store import Store
+from imoflow.streaming import jobs as streaming
 
 START = dt.date(2024, 1, 1)
 FEEDS = "feed_id int, feed_rank int, platform string, origin string, start_url string, transaction_type string, property_type string"
@@ -169,3 +170,11 @@ def test_a_run_writes_only_what_changes(spark, inputs):
     written = store.forms("listings", store.segments("listings")[-1:])
     assert len(store.segments("listings")) == 2 and {r["url"] for r in written.select("url").collect()} == {"a"}
     assert store.table("listings").count() == n > written.count()
+
+
+def test_streamed_results_write_only_what_changes(spark, inputs):
+    (batches, feeds, observations), _, _ = inputs
+    store = Store(spark, new_run_folder(spark, "t-streamed"))
+    streaming.seed_refresh_store(store, batches, feeds)
+    streaming.refresh_batch_writer(store)(observations.filter("url = 'a'"), 0)
+    assert {r["url"] for r in store.last_segment("listing_state").select("url").collect()} == {"a"}
