@@ -82,3 +82,12 @@ def test_daily_loop_keeps_erased_ads_out(spark):
     run()
     assert [(r.url, r.price) for r in store.table("listings").collect()] == [("x/b", 93)]
     assert [r.url for r in store.table("raw_listings").collect()] == ["x/b"]
+
+
+def test_raw_rows_stay_where_they_are(spark, capsys):
+    ads = erasure._kept_small(spark.createDataFrame([("https://a.example/1",)], "ad string"))
+    rows = spark.createDataFrame([(1, "https://a.example/1?x"), (2, "https://a.example/2"), (3, None)], "record_id long, url string")
+    kept = erasure.without_ads(rows, ads)
+    assert {r["record_id"] for r in kept.collect()} == {2, 3}
+    kept.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
