@@ -7,6 +7,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from imoflow.operators import identity, rejects
+from imoflow.plans import jobs
 
 
 def day(n):
@@ -82,3 +83,9 @@ def test_register_and_accepted_rows_are_all_rows(spark, small):
     fields = read_table(spark, small, "listing_fields")
     assert rejected["listing_fields"] == {r["field_id"] for r in jobs.quarantine_failures(spark, small).collect()} and len(rejected["listing_fields"]) < fields.count()
     assert register.count() == register.select("source", "source_id").distinct().count()
+
+
+def test_packed_fingerprints_give_the_same_flats(spark):
+    rows = [(f"{i:02x}" * 32, url, day(i)) for i, url in [(9, "a"), (171, "a"), (171, "b"), (240, "b"), (16, None)]]
+    records = spark.createDataFrame(rows, "raw_id string, url string, seen_on date")
+    assert sorted(jobs.flats_of(records).collect()) == sorted(identity.flats(records.select("*")).collect())
