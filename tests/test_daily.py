@@ -178,3 +178,26 @@ def test_streamed_results_write_only_what_changes(spark, inputs):
     streaming.seed_refresh_store(store, batches, feeds)
     streaming.refresh_batch_writer(store)(observations.filter("url = 'a'"), 0)
     assert {r["url"] for r in store.last_segment("listing_state").select("url").collect()} == {"a"}
+
+
+def test_a_fingerprint_is_kept_for_its_first_day_only(spark, inputs):
+    (batches, feeds, _), records, _ = inputs
+    store = Store(spark, new_run_folder(spark, "t-first"))
+    first = {k: r["seen_on"] for k, r in first_writers(records).items()}
+    seen = daily.Deliveries(store, "raw_listings", batches, feeds, "seen_on")
+    assert {d: n for d, n in seen.good.sizes.items() if n} == {str(d): list(first.values()).count(d) for d in set(first.values())}
+    daily.land_day_by_day(store, batches, feeds, stop_after=3)
+    left = daily.Deliveries(store, "raw_listings", batches, feeds, "seen_on")
+    assert left.good.days == [d for d in seen.good.days if d > store.meta["done_through"]]
+
+
+def test_folding_keeps_the_newest_form(spark):
+    store = Store(spark, new_run_folder(spark, "t-forms"))
+    for n in range(3):
+        store.commit(appends={"log": spark.range(1)}, updates={"items": ("id", spark.range(2).selectExpr("id", f"{n} as n"))})
+    store._fold({"items": store.segments("items")[:2]})  # a newer form stays outside
+    assert {tuple(r) for r in store.table("items").collect()} == {(0, 2), (1, 2)}
+    assert store.forms("items").columns == ["id", "n", "_commit"] and "_commit" not in spark.read.parquet(f"{store.root}/{store.segments('items')[0]}").columns
+    for _ in range(14):
+        store.commit(appends={"log": spark.range(1)})
+    assert store.tidy(unread=["log"]) == [] and store.tidy() == ["log"]
