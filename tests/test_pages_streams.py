@@ -156,3 +156,11 @@ def test_first_arrival_lands_whatever_the_files(spark):
         store.refresh()
         got = {int(r["city"][4:]): r["record_id"] for r in lx.first_arrivals(store.table("arrivals")).collect()}
         assert got == want
+
+
+def test_pages_are_parsed_a_few_at_a_time(spark):
+    pages = spark.createDataFrame([(i, "OLX", OLX_PAGE) for i in range(150)], "snapshot_id long, platform string, html string")
+    schema = html.extract_page_fields(pages).schema
+    parsed = list(html._page_batches([], schema)([pages.toArrow().combine_chunks().to_batches()[0]]))
+    assert [b.num_rows for b in parsed] == [64, 64, 22]
+    assert [i for b in parsed for i in b["snapshot_id"].to_pylist()] == list(range(150))
