@@ -191,6 +191,16 @@ def test_a_fingerprint_is_kept_for_its_first_day_only(spark, inputs):
     assert left.good.days == [d for d in seen.good.days if d > store.meta["done_through"]]
 
 
+def test_a_record_without_a_day_hides_no_other(spark, inputs):
+    (batches, feeds, _), records, _ = inputs
+    undated = batches.withColumn("record_id", F.col("record_id") + 1000).withColumn("seen_on", F.lit(None).cast("date"))
+    store = Store(spark, new_run_folder(spark, "t-undated"))
+    seen = daily.Deliveries(store, "raw_listings", batches.unionByName(undated), feeds, "seen_on", "struct(record.landing)")
+    new, _ = seen.new(None, "2024-02-01")
+    assert new.select("record.*").columns == ["landing"]
+    assert {(r[0], r[1]) for r in new.select("raw_id", "record.landing.record_id").collect()} == {(k, r["record_id"]) for k, r in first_writers(records).items()}
+
+
 def test_folding_keeps_the_newest_form(spark):
     store = Store(spark, new_run_folder(spark, "t-forms"))
     for n in range(3):
