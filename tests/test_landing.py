@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from imoflow.operators import landing as lx
 from imoflow.operators import normalize as nx
+from imoflow.operators.common import first_by
 from imoflow.plans import daily, jobs
 from imoflow.session import new_run_folder
 from imoflow.sources.schemas import LISTING_BATCHES
@@ -96,3 +97,9 @@ def test_runs_on_a_growing_table_lose_no_listing(spark, small, tmp_path):
     last = observations.agg({"observed_on": "max"}).first()[0]
     due = {r["raw_id"] for r in lx.land_rows(batches, feeds).filter(F.col("seen_on") <= F.lit(last)).select("raw_id").collect()}
     assert due <= {r["raw_id"] for r in loop.table("listings").select("raw_id").collect()}
+
+
+def test_ordering_columns_are_moved_once(spark):
+    rows = spark.createDataFrame([("k", 2, "b"), ("k", 1, "c"), ("k", 1, "a")], "key string, day int, url string")
+    chosen = first_by(rows, ["key"], ["day", "url"], ["url", "day"])
+    assert [tuple(r) for r in chosen.collect()] == [("k", "a", 1)]
