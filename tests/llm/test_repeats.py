@@ -35,3 +35,17 @@ def test_repeats_within_a_text_keep_one(spark):
     assert line.strip()[:100] in got[1] and len(got[1]) < 4 * len(line)
     assert got[2].startswith("xé漢字") and got[3] is None and got[4] == ""
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_without_id_lose_repeats(spark):
+    passage = " ".join(f"word{i} of a passage" for i in range(40))
+    rows = [(None, f"first text {passage} end of it"), (None, f"another one {passage} with its end"), (7, f"the third {passage} goes on"), (8, "a text of its own")]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 4 and sum(passage in r["text"] for r in got) == 1 and sum(len(r["removed"]) for r in got) == 2
+
+
+def test_texts_without_repeats_stay_where_they_are(spark):
+    texts = spark.range(50).selectExpr("id", "id * 7 as version")
+    some, others = repeats._those(texts, texts.filter("id < 20").select("version"))
+    assert {r["id"] for r in some.collect()} == set(range(20)) and {r["id"] for r in others.collect()} == set(range(20, 50))
+    assert "Exchange hashpartitioning" not in others._jdf.queryExecution().executedPlan().toString()
