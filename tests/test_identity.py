@@ -89,3 +89,11 @@ def test_packed_fingerprints_give_the_same_flats(spark):
     rows = [(f"{i:02x}" * 32, url, day(i)) for i, url in [(9, "a"), (171, "a"), (171, "b"), (240, "b"), (16, None)]]
     records = spark.createDataFrame(rows, "raw_id string, url string, seen_on date")
     assert sorted(jobs.flats_of(records).collect()) == sorted(identity.flats(records.select("*")).collect())
+
+
+def test_flats_without_their_summary(spark):
+    """Made-up fingerprints: the same flats, whether or not their urls and first days are asked for."""
+    rows = [("c", "u1", None), ("b", "u1", None), ("b", "u2", None), ("a", "u2", None), ("e", None, None), ("d", None, None), ("d", "u3", None)]
+    records = spark.createDataFrame(rows, "raw_id string, url string, seen_on date")
+    got = {tuple(r) for r in identity.flats(records, summary=False).collect()}
+    assert got == {tuple(r) for r in identity.flats(records).select("raw_id", "flat_id").collect()} == {("a", "a"), ("b", "a"), ("c", "a"), ("d", "d"), ("e", "e")}
