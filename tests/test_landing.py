@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from imoflow.functions.keys import fingerprint
 from imoflow.operators import landing as lx
 from imoflow.operators import normalize as nx
 from imoflow.operators.common import first_by
@@ -103,3 +104,10 @@ def test_ordering_columns_are_moved_once(spark):
     rows = spark.createDataFrame([("k", 2, "b"), ("k", 1, "c"), ("k", 1, "a")], "key string, day int, url string")
     chosen = first_by(rows, ["key"], ["day", "url"], ["url", "day"])
     assert [tuple(r) for r in chosen.collect()] == [("k", "a", 1)]
+
+
+def test_fingerprints_travel_packed(spark):
+    given = batch(spark, [dict(record_id=1, url="a"), dict(record_id=2, url="b", area=60), dict(record_id=3, url="c")])
+    landed = lx.land_rows(given, feeds(spark), ["record_id"])
+    assert "unhex" in landed._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r["raw_id"], r["record_id"]) for r in landed.collect()} == {tuple(r) for r in given.filter("record_id < 3").select(fingerprint(), "record_id").collect()}
