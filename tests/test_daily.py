@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from imoflow.functions.keys import fingerprint
+from imoflow.operators import listing_state
 from imoflow.operators.refresh import state_history
 from imoflow.plans import daily
 from imoflow.session import new_run_folder
@@ -211,3 +212,15 @@ def test_folding_keeps_the_newest_form(spark):
     for _ in range(14):
         store.commit(appends={"log": spark.range(1)})
     assert store.tidy(unread=["log"]) == [] and store.tidy() == ["log"]
+
+
+def test_few_and_many_results_of_a_day_correct_alike(spark, inputs, monkeypatch):
+    (batches, feeds, observations), _, _ = inputs
+    found = []
+    for few in (10_000, 0):
+        monkeypatch.setattr(listing_state, "FEW_ROWS", few)
+        store = Store(spark, new_run_folder(spark, "few"))
+        daily.seed_listings(store, batches, feeds)
+        daily.correct_late_results(store, observations)
+        found.append((sorted(map(str, store.table("corrections").collect())), sorted(map(str, state_history(store.table("listings")).collect()))))
+    assert found[0] == found[1] and found[0][0]
