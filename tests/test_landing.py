@@ -1,13 +1,16 @@
 """Landing, normalization and the committed store."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from imoflow.functions.keys import fingerprint
 from imoflow.operators import landing as lx
 from imoflow.operators import normalize as nx
+from imoflow.operators import refresh as rx
 from imoflow.operators.common import first_by
 from imoflow.plans import daily, jobs
-from imoflow.session import new_run_folder
+from imoflow.session import new_run_folder, saved
 from imoflow.sources.schemas import LISTING_BATCHES
 from imoflow.sources.store import Store
 from imoflow.sources.tables import read_table
@@ -111,3 +114,15 @@ def test_fingerprints_travel_packed(spark):
     landed = lx.land_rows(given, feeds(spark), ["record_id"])
     assert "unhex" in landed._jdf.queryExecution().optimizedPlan().toString()
     assert {(r["raw_id"], r["record_id"]) for r in landed.collect()} == {tuple(r) for r in given.filter("record_id < 3").select(fingerprint(), "record_id").collect()}
+
+
+def test_a_refresh_finds_its_results_once(spark, monkeypatch):
+    """Listings made up for the test: one is repriced, one is gone, one stays."""
+    kept = []
+    monkeypatch.setattr(rx, "saved", lambda df, purpose: kept.append(saved(df, purpose)) or kept[-1])
+    store, day = Store(spark, new_run_folder(spark, "refresh")), dt.date(2024, 1, 2)
+    lx.land_into_store(store, batch(spark, [dict(record_id=i, url=u, area=50 + i, seen_on=dt.date(2024, 1, 1)) for i, u in enumerate("abc")]), feeds(spark))
+    nx.normalize_store(store)
+    counts = rx.refresh_store(store, spark.createDataFrame([("a", 120), ("b", None), ("x", 5)], "url string, observed_price long"), day)
+    assert counts == {"changed": 1, "deactivated": 1} and [df.count() for df in kept] == [2]
+    assert sorted(r["price"] for r in store.table("listings").collect()) == [100, 100, 120]
